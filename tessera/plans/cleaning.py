@@ -7,7 +7,9 @@ per feed (see ``tessera.operators.dedup``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import (
@@ -78,8 +80,11 @@ def build_clean_branches(branch_feed: DataFrame) -> DataFrame:
     )
 
 
-def build_clean_transactions(card_txn_feed: DataFrame) -> DataFrame:
-    """Every transaction row with each column parsed; nothing dropped."""
+def build_clean_transactions(card_txn_feed: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Every transaction row with each column parsed; nothing dropped.
+
+    ``extra`` adds expressions over the raw columns to the same projection.
+    """
     return card_txn_feed.select(
         "num_linha", "id_lote", "nom_arquivo", "dat_recebimento",
         strip_text("num_cpf_cnpj").alias("num_cpf_cnpj"),
@@ -91,6 +96,7 @@ def build_clean_transactions(card_txn_feed: DataFrame) -> DataFrame:
         parse_locale_amount("vlr_transacao").alias("vlr_transacao"),
         map_modality("nom_modalidade").alias("nom_modalidade"),
         normalize_text("nom_cidade_estabelecimento").alias("nom_cidade_estabelecimento"),
+        *extra,
     )
 
 
