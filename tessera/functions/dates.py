@@ -27,17 +27,14 @@ WEEKDAY_NAMES = {
 }
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
-
-
 def parse_day_first_date(c: Column | str) -> Column:
-    """'d/M/yyyy' text to a date; impossible or other forms give NULL."""
+    """'d/M/yyyy' text to a date; impossible or other forms give NULL.
+
+    The matched text is rewritten in ISO order and cast, which rejects
+    impossible dates such as 31/02.
+    """
     s = strip_text(c)
-    ts = F.try_make_timestamp_ntz(
-        _part(s, _DATE, 3), _part(s, _DATE, 2), _part(s, _DATE, 1), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return F.when(s.rlike(_DATE), ts.cast("date"))
+    return F.when(s.rlike(_DATE), F.regexp_replace(s, _DATE, "$3-$2-$1").try_cast("date"))
 
 
 def parse_day_first_timestamp(c: Column | str) -> Column:
@@ -47,12 +44,8 @@ def parse_day_first_timestamp(c: Column | str) -> Column:
     time, ISO order or an impossible date or time gives NULL.
     """
     s = strip_text(c)
-    sec = _part(s, _TIMESTAMP, 6)
-    ts = F.try_make_timestamp_ntz(
-        _part(s, _TIMESTAMP, 3), _part(s, _TIMESTAMP, 2), _part(s, _TIMESTAMP, 1),
-        _part(s, _TIMESTAMP, 4), _part(s, _TIMESTAMP, 5), sec,
-    )
-    return F.when(s.rlike(_TIMESTAMP) & (sec < 60), ts)
+    iso = F.regexp_replace(s, _TIMESTAMP, "$3-$2-$1 $4:$5:$6")
+    return F.when(s.rlike(_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 
 def month_start(c: Column | str) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_text
 
-# An unsigned or signed decimal number written with a '.' decimal point.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Number text with an integral value: digits with an optional all-zero
+# fraction ('3', '03', '3.0', '3.'), or a zero fraction alone ('.0').
+_INTEGRAL = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
 # A Brazilian amount once every '.' is removed: optional '-', digits and at
 # most one ',' as the decimal mark.
 _LOCALE_AMOUNT = r"^-?([0-9]+,?[0-9]*|,[0-9]+)$"
@@ -23,13 +24,14 @@ def parse_integer(c: Column | str) -> Column:
     beyond the 64-bit range give NULL.
     """
     s = strip_text(c)
-    d = F.when(s.rlike(_NUMBER), s.try_cast("decimal(38,18)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    whole = F.substring_index(s, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(s.rlike(_INTEGRAL), value)
 
 
 def _amount_parts(c: Column | str) -> tuple[Column, Column]:
-    s = F.regexp_replace(strip_text(c), r"\.", "")
-    return s.rlike(_LOCALE_AMOUNT), F.regexp_replace(s, ",", ".")
+    s = F.translate(strip_text(c), ".", "")
+    return s.rlike(_LOCALE_AMOUNT), F.translate(s, ",", ".")
 
 
 def parse_locale_amount(c: Column | str) -> Column:

@@ -12,7 +12,12 @@ WHITESPACE_CLASS = (
     r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters listed one by one, for trimming without a regex.
+WHITESPACE_CHARS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Raw modality spellings, after stripping and upper-casing, mapped to the
 # two stored modalities. Anything else (such as '0' or 'CR?DITO') is NULL.
@@ -35,7 +40,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove surrounding white space; text left empty becomes NULL."""
-    return F.nullif(F.regexp_replace(_col(c), _STRIP_PATTERN, ""), F.lit(""))
+    return F.nullif(F.btrim(_col(c), F.lit(WHITESPACE_CHARS)), F.lit(""))
 
 
 def normalize_text(c: Column | str) -> Column:

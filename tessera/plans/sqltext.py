@@ -28,11 +28,11 @@ def pad_code(x: str) -> str:
 
 def integer(x: str) -> str:
     s = strip(x)
-    d = (
-        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-        f"THEN TRY_CAST({s} AS DECIMAL(38,18)) END)"
+    whole = f"split_part({s}, '.', 1)"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.0*)?|\\.0+)') THEN "
+        f"CASE WHEN {whole} IN ('', '+', '-') THEN CAST(0 AS BIGINT) ELSE TRY_CAST({whole} AS BIGINT) END END)"
     )
-    return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END)"
 
 
 def _amount_text(x: str) -> str:

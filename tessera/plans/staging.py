@@ -106,21 +106,27 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         F.coalesce(out_of_bounds, F.lit(False)).alias("_fora_limite"),
     )
 
-    per_batch = kept.groupBy("id_lote").agg(
-        F.count(F.lit(1)).alias("qtd_linhas"),
-        F.count_if("_sem_cartao_conta").alias("qtd_sem_cartao_conta"),
-        F.count_if("_fora_limite").alias("qtd_fora_limite"),
+    # One aggregation at (batch, member, cooperative, branch) grain feeds all
+    # three batch checks, so the cleaned rows are read once for the verdict.
+    refs = kept.groupBy("id_lote", "num_cpf_cnpj", "cod_cooperativa", "cod_agencia").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_sem_cartao_conta").alias("n_sem_cartao_conta"),
+        F.count_if("_fora_limite").alias("n_fora_limite"),
+    )
+    per_batch = refs.groupBy("id_lote").agg(
+        F.sum("n").alias("qtd_linhas"),
+        F.sum("n_sem_cartao_conta").alias("qtd_sem_cartao_conta"),
+        F.sum("n_fora_limite").alias("qtd_fora_limite"),
     )
     unknown_members = (
-        kept.groupBy("id_lote", "num_cpf_cnpj").agg(F.count(F.lit(1)).alias("n"))
+        refs.groupBy("id_lote", "num_cpf_cnpj").agg(F.sum("n").alias("n"))
         .join(members.select("num_cpf_cnpj"), "num_cpf_cnpj", "left_anti")
         .groupBy("id_lote").agg(F.sum("n").alias("qtd_associado_desconhecido"))
     )
     branch_keys = branches.select(
         "cod_cooperativa", F.col("cod_agencia").cast("bigint").alias("cod_agencia"))
     unknown_branches = (
-        kept.groupBy("id_lote", "cod_cooperativa", "cod_agencia").agg(F.count(F.lit(1)).alias("n"))
-        .join(branch_keys, ["cod_cooperativa", "cod_agencia"], "left_anti")
+        refs.join(branch_keys, ["cod_cooperativa", "cod_agencia"], "left_anti")
         .groupBy("id_lote").agg(F.sum("n").alias("qtd_agencia_desconhecida"))
     )
     violations = (
@@ -128,7 +134,9 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         .join(unknown_members, "id_lote", "left")
         .join(unknown_branches, "id_lote", "left")
         .select(
-            "id_lote", "nom_arquivo", "qtd_linhas", "qtd_sem_cartao_conta", "qtd_fora_limite",
+            "id_lote", "nom_arquivo", F.col("qtd_linhas").cast("bigint").alias("qtd_linhas"),
+            F.col("qtd_sem_cartao_conta").cast("bigint").alias("qtd_sem_cartao_conta"),
+            F.col("qtd_fora_limite").cast("bigint").alias("qtd_fora_limite"),
             F.coalesce("qtd_associado_desconhecido", F.lit(0)).cast("bigint")
             .alias("qtd_associado_desconhecido"),
             F.coalesce("qtd_agencia_desconhecida", F.lit(0)).cast("bigint")
@@ -370,14 +378,19 @@ SELECT * FROM v WHERE qtd_sem_cartao_conta + qtd_fora_limite + qtd_associado_des
                       + qtd_agencia_desconhecida > 0
 """
 
-STAGE_TRANSACTIONS_SQL = f"""
+STAGED_FULL_SQL = f"""
 WITH k AS ({_KEPT_SQL})
 SELECT num_linha, num_linha AS id_transacao, id_lote, num_cpf_cnpj, cod_cooperativa,
        CAST(cod_agencia AS SMALLINT) AS cod_agencia, CAST(cod_conta AS INTEGER) AS cod_conta,
-       num_plastico, dat_transacao, vlr_transacao, nom_modalidade, nom_cidade_estabelecimento
+       num_plastico, dat_transacao, vlr_transacao, nom_modalidade, nom_cidade_estabelecimento,
+       dat_recebimento
 FROM k WHERE id_lote NOT IN (SELECT id_lote FROM ({REJECTED_BATCHES_SQL}))
 """
 
+STAGE_TRANSACTIONS_SQL = f"""
+SELECT {', '.join(STAGED_COLUMNS)} FROM ({STAGED_FULL_SQL})
+"""
+
 RESENT_BATCHES_SQL = f"""
 WITH f AS (SELECT id_lote, nom_arquivo, min(dat_recebimento) AS primeira_recepcao, count(*) AS qtd_linhas
            FROM card_txn_feed GROUP BY id_lote, nom_arquivo),

@@ -8,7 +8,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 INT16 = (-32768, 32767)
 INT32 = (-2147483648, 2147483647)
@@ -25,11 +39,27 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return StructType([StructField(n, _type(t), True) for n, t in _columns(self.ddl)])
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        return [n for n, _ in _columns(self.ddl)]
+
+
+_SIMPLE_TYPES = {
+    "SMALLINT": ShortType(), "INT": IntegerType(), "BIGINT": LongType(), "STRING": StringType(),
+    "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType(), "BOOLEAN": BooleanType(),
+}
+
+
+def _columns(ddl: str) -> list[tuple[str, str]]:
+    parts = re.split(r",\s*(?![^()]*\))", ddl)
+    return [tuple(p.strip().split(None, 1)) for p in parts]
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", name)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[name]
 
 
 DIM_FAIXA_RENDA = TableSpec(
