@@ -40,22 +40,26 @@ TRANSACTION_COLUMNS = [
 
 # -- builders ---------------------------------------------------------------
 
-def clean_member_rows(member_feed: DataFrame) -> DataFrame:
-    """Every member row cleaned; rows without a tax id are dropped."""
+def clean_member_rows(member_feed: DataFrame, code_type: str = "smallint") -> DataFrame:
+    """Every member row cleaned; rows without a tax id are dropped.
+
+    ``code_type`` is the type of the band code; a wider type keeps codes that
+    do not fit the stored column, for the bound checks.
+    """
     return member_feed.select(
         strip_text("num_cpf_cnpj").alias("num_cpf_cnpj"),
         normalize_text("des_nome_associado").alias("des_nome_associado"),
         parse_day_first_date("dat_associacao").alias("dat_associacao"),
-        parse_integer("cod_faixa_renda").try_cast("smallint").alias("cod_faixa_renda"),
+        parse_integer("cod_faixa_renda").try_cast(code_type).alias("cod_faixa_renda"),
         normalize_text("des_faixa_renda").alias("des_faixa_renda"),
         F.col("num_linha"),
     ).where(F.col("num_cpf_cnpj").isNotNull())
 
 
-def build_clean_members(member_feed: DataFrame) -> DataFrame:
+def build_clean_members(member_feed: DataFrame, code_type: str = "smallint") -> DataFrame:
     """One row per member: the row with the latest join date (NULL loses,
     ties to the first line)."""
-    rows = clean_member_rows(member_feed)
+    rows = clean_member_rows(member_feed, code_type)
     return keep_latest(rows, ["num_cpf_cnpj"], "dat_associacao", "num_linha").select(*MEMBER_COLUMNS)
 
 
@@ -70,12 +74,12 @@ def clean_branch_rows(branch_feed: DataFrame) -> DataFrame:
     ).where(F.col("cod_cooperativa").isNotNull() & F.col("cod_agencia").isNotNull())
 
 
-def build_clean_branches(branch_feed: DataFrame) -> DataFrame:
+def build_clean_branches(branch_feed: DataFrame, code_type: str = "smallint") -> DataFrame:
     """One row per (cooperative, branch): the first in file order."""
     rows = clean_branch_rows(branch_feed)
     return (
         keep_first(rows, ["cod_cooperativa", "cod_agencia"], "num_linha")
-        .withColumn("cod_agencia", F.col("cod_agencia").try_cast("smallint"))
+        .withColumn("cod_agencia", F.col("cod_agencia").try_cast(code_type))
         .select(*BRANCH_COLUMNS)
     )
 
