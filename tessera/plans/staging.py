@@ -16,14 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import amount_out_of_bounds, month_start
+from tessera.functions import amount_out_of_bounds, month_start, timestamp_literal
 from tessera.operators import ConstraintViolation, check_foreign_key, check_unique, upsert
 from tessera.plans import cleaning
 from tessera.plans import sqltext as q
 from tessera.session import configure
 from tessera.sources.feeds import Feeds
-from tessera.sources.warehouse import Warehouse
+from tessera.sources.warehouse import Warehouse, replace_partitions
 from tessera.tables import (
+    CONTROLE_LOTES,
     DIM_FAIXA_RENDA,
     INT16,
     INT32,
@@ -41,6 +42,9 @@ STAGED_COLUMNS = [
     "nom_cidade_estabelecimento",
 ]
 
+# The ten columns of the staged transaction table in a relational database.
+EXPORT_COLUMNS = [c for c in STAGED_COLUMNS if c not in ("num_linha", "id_lote")]
+
 # The nine delivered value columns of a transaction row.
 FEED_VALUE_COLUMNS = [
     "num_cpf_cnpj", "cod_cooperativa", "cod_agencia", "cod_conta", "num_plastico",
@@ -340,6 +344,96 @@ def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return warehouse.write("auditoria_carga", df)
 
 
+# -- resumable staging ------------------------------------------------------------
+
+FINISHED, STARTED, REJECTED = "CONCLUIDO", "INICIADO", "REJEITADO"
+
+
+def _log_rows(batches: DataFrame, status: str, run_ts) -> DataFrame:
+    return batches.select(
+        "id_lote", "nom_arquivo", timestamp_literal(run_ts).alias("dat_carga"),
+        F.col("qtd_linhas").cast("bigint").alias("qtd_linhas"), F.lit(status).alias("des_status"))
+
+
+def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: DataFrame,
+                   branches: DataFrame, run_ts) -> DataFrame:
+    """Stage every batch the load log does not mark finished; return the rows staged now.
+
+    The log (``controle_lotes``) is updated per batch: started before any row
+    is written, finished (or rejected) after. Rows a stopped run left for an
+    unfinished batch are replaced: only the month partitions holding such
+    rows or new rows are rewritten, each with its complete new content.
+    """
+    spark = warehouse.spark
+    warehouse.create(STG_TRANSACOES)
+    warehouse.create(CONTROLE_LOTES)
+    log = warehouse.read("controle_lotes")
+    done = log.where(F.col("des_status").isin(FINISHED, REJECTED)).select("id_lote")
+
+    plan = plan_staging(card_txn_feed, members, branches)
+    receipts = file_receipts(card_txn_feed)
+    todo = (
+        receipts.join(counted_files(receipts), ["id_lote", "nom_arquivo"], "left_semi")
+        .join(done, "id_lote", "left_anti")
+        .checkpoint(eager=True)
+    )
+    if todo.isEmpty():
+        return spark.createDataFrame([], STG_TRANSACOES.schema).select(*STAGED_COLUMNS)
+
+    started = _log_rows(todo, STARTED, run_ts)
+    warehouse.write("controle_lotes", upsert(log, started, ["id_lote"], CONTROLE_LOTES.columns[1:]))
+
+    new_rows = plan.staged.join(todo.select("id_lote"), "id_lote", "left_semi")
+    current = warehouse.read("stg_transacoes")
+    months = (
+        current.join(todo.select("id_lote"), "id_lote", "left_semi").select("mes")
+        .unionByName(new_rows.select("mes")).distinct()
+    )
+    kept = current.join(F.broadcast(months), "mes", "left_semi").join(todo.select("id_lote"), "id_lote", "left_anti")
+    content = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
+    touched = {r[0] for r in months.collect()}
+    filled = {r[0] for r in content.select("mes").distinct().collect()}
+    if touched - filled:
+        # A month would be left empty; dynamic overwrite cannot empty a
+        # partition, so write the whole table as a new version instead.
+        untouched = current.join(F.broadcast(months), "mes", "left_anti")
+        warehouse.write("stg_transacoes", untouched.unionByName(content))
+    else:
+        replace_partitions(warehouse, "stg_transacoes", content)
+
+    rejected = plan.rejected.select("id_lote")
+    finished = (
+        todo.join(rejected, "id_lote", "left_anti").transform(lambda d: _log_rows(d, FINISHED, run_ts))
+        .unionByName(todo.join(rejected, "id_lote", "left_semi").transform(lambda d: _log_rows(d, REJECTED, run_ts)))
+    )
+    log = warehouse.read("controle_lotes")
+    warehouse.write("controle_lotes", upsert(log, finished, ["id_lote"], CONTROLE_LOTES.columns[1:]))
+    return warehouse.read("stg_transacoes").join(todo.select("id_lote"), "id_lote", "left_semi").select(
+        *STAGED_COLUMNS)
+
+
+def export_staging_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                        table: str = "stg_transacoes") -> DataFrame:
+    """Copy the staged transactions into a database table in inserts of 500 rows.
+
+    Without ``url`` the target is an in-memory Derby database private to this
+    JVM. Returns the target's rows read back after the export.
+    """
+    from tessera.sources.jdbc import append_jdbc, private_database_url, read_jdbc, staging_column_types
+
+    configure(spark)
+    url = url or private_database_url()
+    staged = staged_rows(Feeds(spark, data_dir)).select(*EXPORT_COLUMNS)
+    append_jdbc(staged, url, table, batch_size=500, column_types=staging_column_types(url))
+    return read_jdbc(spark, url, table).select(
+        *[F.col(c) for c in EXPORT_COLUMNS]
+    ).select(
+        F.col("id_transacao").cast("bigint"), "num_cpf_cnpj", "cod_cooperativa",
+        F.col("cod_agencia").cast("smallint"), F.col("cod_conta").cast("int"),
+        F.col("num_plastico").cast("bigint"), F.col("dat_transacao").cast("timestamp_ntz"),
+        F.col("vlr_transacao").cast("decimal(15,2)"), "nom_modalidade", "nom_cidade_estabelecimento")
+
+
 # -- reference SQL -----------------------------------------------------------------
 
 COUNTED_FILES_SQL = """
