@@ -509,3 +509,7 @@ LEFT JOIN c ON c.id_lote = f.id_lote AND c.nom_arquivo = f.nom_arquivo
 JOIN cmp ON cmp.id_lote = f.id_lote AND cmp.nom_arquivo = f.nom_arquivo
 JOIN ks ON ks.id_lote = f.id_lote
 """
+
+EXPORT_STAGING_JDBC_SQL = f"""
+SELECT {', '.join(EXPORT_COLUMNS)} FROM ({STAGE_TRANSACTIONS_SQL})
+"""
