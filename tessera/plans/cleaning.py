@@ -394,3 +394,17 @@ UNION ALL
 SELECT 'branches', cod_cooperativa || '|' || CAST(cod_agencia AS VARCHAR), count(*)
 FROM ({CLEAN_BRANCH_ROWS_SQL}) GROUP BY cod_cooperativa, cod_agencia HAVING count(*) > 1
 """
+
+
+def _null_profile_sql(source: str, table: str, columns: list[str]) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in columns)
+    pairs = " UNION ALL ".join(f"SELECT '{table}' AS tabela, '{c}' AS coluna, n_{c} AS qtd_nulos, rows AS qtd_linhas FROM s"
+                               for c in columns)
+    return f"SELECT * FROM (WITH s AS (SELECT count(*) AS rows, {counts} FROM ({source})) {pairs}) WHERE qtd_nulos > 0"
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join([
+    _null_profile_sql(CLEAN_MEMBERS_SQL, "members", MEMBER_COLUMNS),
+    _null_profile_sql(CLEAN_BRANCHES_SQL, "branches", BRANCH_COLUMNS),
+    _null_profile_sql(CLEAN_TRANSACTIONS_SQL, "transactions", TRANSACTION_COLUMNS),
+])

@@ -118,14 +118,30 @@ def build_card_reissues(staged: DataFrame) -> DataFrame:
     )
 
 
-def build_distinct_members(staged: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    if approximate:
-        members = F.approx_count_distinct("num_cpf_cnpj", rsd)
-        cards = F.approx_count_distinct("num_plastico", rsd)
-    else:
-        members, cards = F.count_distinct("num_cpf_cnpj"), F.count_distinct("num_plastico")
-    return staged.groupBy("cod_cooperativa", "mes").agg(
-        members.cast("bigint").alias("qtd_associados"), cards.cast("bigint").alias("qtd_cartoes"))
+def build_distinct_members(staged: DataFrame, approximate: bool = False, rsd: float = 0.01,
+                           exact_below: int = 2000) -> DataFrame:
+    """Distinct members and cards per cooperative and month.
+
+    The approximate form estimates every group with HyperLogLog++ (relative
+    standard deviation ``rsd``), then counts exactly the groups estimated
+    below ``exact_below``, where a sketch's error on a few values is largest
+    and an exact count is cheap.
+    """
+    keys = ["cod_cooperativa", "mes"]
+    exact = staged.groupBy(*keys).agg(
+        F.count_distinct("num_cpf_cnpj").alias("qtd_associados"),
+        F.count_distinct("num_plastico").alias("qtd_cartoes"))
+    if not approximate:
+        return exact
+    estimate = staged.groupBy(*keys).agg(
+        F.approx_count_distinct("num_cpf_cnpj", rsd).alias("_m"),
+        F.approx_count_distinct("num_plastico", rsd).alias("_c"))
+    small = estimate.where((F.col("_m") < exact_below) | (F.col("_c") < exact_below)).select(*keys)
+    exact_small = staged.join(small, keys, "left_semi").groupBy(*keys).agg(
+        F.count_distinct("num_cpf_cnpj").alias("_em"), F.count_distinct("num_plastico").alias("_ec"))
+    return estimate.join(exact_small, keys, "left").select(
+        *keys, F.coalesce("_em", "_m").cast("bigint").alias("qtd_associados"),
+        F.coalesce("_ec", "_c").cast("bigint").alias("qtd_cartoes"))
 
 
 def build_ticket_quantiles(fact: DataFrame, member_bands: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -513,3 +513,29 @@ JOIN ks ON ks.id_lote = f.id_lote
 EXPORT_STAGING_JDBC_SQL = f"""
 SELECT {', '.join(EXPORT_COLUMNS)} FROM ({STAGE_TRANSACTIONS_SQL})
 """
+
+STAGE_MASTER_DATA_SQL = f"""
+SELECT 'dim_faixa_renda' AS tabela, count(*) AS qtd_linhas FROM ({cleaning.INCOME_BANDS_SQL})
+UNION ALL SELECT 'stg_agencias', count(*) FROM ({cleaning.CLEAN_BRANCHES_SQL})
+UNION ALL SELECT 'stg_associados', count(*) FROM ({cleaning.CLEAN_MEMBERS_SQL})
+"""
+
+_COUNTED_ROWS_SQL = f"""
+SELECT * FROM card_txn_feed
+WHERE (id_lote, nom_arquivo) IN (SELECT (id_lote, nom_arquivo) FROM ({COUNTED_FILES_SQL}))
+"""
+
+STAGING_LOAD_SQL = f"""
+SELECT 'members' AS feed, (SELECT count(*) FROM member_feed) AS qtd_lidas,
+       (SELECT count(*) - count(DISTINCT num_cpf_cnpj) FROM ({cleaning.CLEAN_MEMBER_ROWS_SQL})) AS qtd_duplicadas,
+       0 AS qtd_descartadas, (SELECT count(*) FROM ({cleaning.CLEAN_MEMBERS_SQL})) AS qtd_gravadas
+UNION ALL
+SELECT 'branches', (SELECT count(*) FROM coop_branch_feed),
+       (SELECT count(*) - count(DISTINCT (cod_cooperativa, cod_agencia)) FROM ({cleaning.CLEAN_BRANCH_ROWS_SQL})),
+       0, (SELECT count(*) FROM ({cleaning.CLEAN_BRANCHES_SQL}))
+UNION ALL
+SELECT 'transactions', (SELECT count(*) FROM card_txn_feed),
+       (SELECT count(*) FROM card_txn_feed) - (SELECT count(*) FROM ({_COUNTED_ROWS_SQL})),
+       (SELECT count(*) FROM ({_COUNTED_ROWS_SQL})) - (SELECT count(*) FROM ({STAGE_TRANSACTIONS_SQL})),
+       (SELECT count(*) FROM ({STAGE_TRANSACTIONS_SQL}))
+"""

@@ -439,3 +439,13 @@ UNION ALL SELECT num_cpf_cnpj, 'dat_associacao', o2, n2 FROM j WHERE o2 IS DISTI
 UNION ALL SELECT num_cpf_cnpj, 'cod_faixa_renda', o3, n3 FROM j WHERE o3 IS DISTINCT FROM n3
 UNION ALL SELECT num_cpf_cnpj, 'des_faixa_renda', o4, n4 FROM j WHERE o4 IS DISTINCT FROM n4
 """
+
+STAR_LOAD_SQL = f"""
+SELECT 'dim_tempo' AS tabela, CAST(365 AS BIGINT) AS qtd_linhas
+UNION ALL SELECT 'dim_associado', count(*) FROM ({DIM_MEMBER_SQL})
+UNION ALL SELECT 'dim_agencia', count(*) FROM ({DIM_BRANCH_SQL})
+UNION ALL SELECT 'dim_cartao', count(*) FROM ({DIM_CARD_SQL})
+UNION ALL SELECT 'dim_modalidade', 2
+UNION ALL SELECT 'dim_localidade', count(*) FROM ({DIM_CITY_SQL})
+UNION ALL SELECT 'fct_transacoes', count(*) FROM ({FACT_TRANSACTIONS_SQL})
+"""
