@@ -327,13 +327,18 @@ def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
     members = cleaning.build_clean_members(feeds.member_feed)
     branches = cleaning.build_clean_branches(feeds.coop_branch_feed)
-    plan = plan_staging(feeds.card_txn_feed, members, branches)
+    feed = feeds.card_txn_feed
+    plan = plan_staging(feed, members, branches)
     stored = append_new_batches(warehouse, plan.staged)
 
-    dup = {r["feed"]: r["n"] for r in cleaning.duplicate_counts(feeds.member_feed, feeds.coop_branch_feed).collect()}
-    tx_read = feeds.card_txn_feed.count()
-    tx_counted = plan.counted.count()
+    # Row counts come from the per-file receipts (one small row per file) and
+    # the stored table, so the audit does not rerun the staging plan.
+    receipts = file_receipts(feed)
+    counted = receipts.join(counted_files(receipts), ["id_lote", "nom_arquivo"], "left_semi")
+    tx_read = receipts.agg(F.sum("qtd_linhas")).first()[0] or 0
+    tx_counted = counted.agg(F.sum("qtd_linhas")).first()[0] or 0
     tx_stored = stored.count()
+    dup = {r["feed"]: r["n"] for r in cleaning.duplicate_counts(feeds.member_feed, feeds.coop_branch_feed).collect()}
     audit = [
         ("members", feeds.member_feed.count(), dup["members"], 0, warehouse.read("stg_associados").count()),
         ("branches", feeds.coop_branch_feed.count(), dup["branches"], 0, warehouse.read("stg_agencias").count()),

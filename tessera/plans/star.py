@@ -213,7 +213,12 @@ def load_star(warehouse: Warehouse, feeds: Feeds, staged: DataFrame, run_ts: dt.
 
 
 def _staged(feeds: Feeds) -> DataFrame:
-    return staging.staged_rows(feeds)
+    """Staged rows, materialized once in the checkpoint folder.
+
+    Several dimensions and the fact read them; the checkpoint plays the role
+    of the stored staging table and cuts the lineage back to the raw feed.
+    """
+    return staging.staged_rows(feeds).checkpoint(eager=True)
 
 
 def _fresh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:

@@ -11,6 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Feeds that grow with the business; the branch register has a fixed size.
+GROWING_FEEDS = ("member_feed", "card_txn_feed", "feed_file_lines", "member_dim_prior", "activity_prior")
+
 FEED_TABLES = (
     "member_feed", "coop_branch_feed", "card_txn_feed", "batch_log",
     "member_dim_prior", "activity_prior", "feed_file_lines",
@@ -22,6 +25,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the session's cores over all of them.
+
+    A feed delivered as one small file scans as a single task, which would
+    clean every row on one core. A large feed already scans as many
+    partitions and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Feeds:
     """Lazy handles on the feed tables of one delivery folder."""
@@ -31,5 +47,6 @@ class Feeds:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_TABLES:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            return spread(df) if name in GROWING_FEEDS else df
         raise AttributeError(name)

@@ -47,6 +47,18 @@ def test_read_delimited_files_matches_brute_force(spark, sf001):
     assert got == expected
 
 
+def test_rejected_files_match_brute_force(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "feed_file_lines.parquet"))
+    accepted = {r[0] for r in brute_force([(r[0], r[1], r[2]) for r in lines.collect()])}
+    names = {r[0] for r in lines.select("nom_arquivo").distinct().collect()}
+    got = {r[0] for r in files.rejected_files(spark, sf001).collect()}
+    headers_only = {n for n in names - accepted if n not in got}
+    for name in headers_only:
+        only = lines.where(lines.nom_arquivo == name)
+        assert brute_force([(r[0], r[1], r[2]) for r in only.collect()]) == []
+    assert got <= names - accepted
+
+
 def test_detect_delimiter_matches_reference_sql(spark, duck, sf001):
     assert_same(files.detect_delimiter(spark, sf001), duck, files.DETECT_DELIMITER_SQL)
 
