@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import configure
-from tessera.sources.delimited import detect_delimiters, read_delimited_lines, split_data_lines
+from tessera.sources.delimited import (
+    detect_delimiters,
+    read_delimited_lines,
+    read_delimited_paths,
+    split_data_lines,
+)
 from tessera.sources.feeds import Feeds
 
 
+def extract_feeds(spark: SparkSession, members: Sequence[str], branches: Sequence[str],
+                  transactions: Sequence[str]) -> dict[str, DataFrame]:
+    """Read the three delivered feeds from delimited files into frames of text.
+
+    Every path must exist. Each frame keeps the rows' source position, which
+    the cleaning uses as file order.
+    """
+    return {
+        "members": read_delimited_paths(spark, members),
+        "branches": read_delimited_paths(spark, branches),
+        "transactions": read_delimited_paths(spark, transactions),
+    }
+
+
 def detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's separator, kind, column count and data line count."""
     configure(spark)

@@ -93,12 +93,20 @@ class StagingPlan:
     staged: DataFrame       # rows of accepted batches, in staging types
 
 
-def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFrame) -> StagingPlan:
-    """Stage ``card_txn_feed`` against the cleaned member and branch registers."""
+def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFrame,
+                 materialize: bool = True) -> StagingPlan:
+    """Stage ``card_txn_feed`` against the cleaned member and branch registers.
+
+    With ``materialize`` the cleaned rows of the counted files are
+    checkpointed once: the batch verdict and the accepted rows both read
+    them, and writing them is cheaper than cleaning every row twice.
+    """
     counted_ids = counted_files(file_receipts(card_txn_feed))
     raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
     counted = cleaning.build_clean_transactions(
         raw, extra=[amount_out_of_bounds("vlr_transacao").alias("_vlr_fora_limite")])
+    if materialize:
+        counted = counted.checkpoint(eager=True)
 
     out_of_bounds = (
         ~F.col("cod_conta").between(*INT32) | ~F.col("cod_agencia").between(*INT16)

@@ -161,26 +161,35 @@ def _require_files(lines: DataFrame, files: Sequence[str]) -> None:
 # -- files on a file system ---------------------------------------------------------
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(file_path, header) for each file: its first line, read as Latin-1 text.
+    """(file_path, header) for each file: its first line.
 
     Only the split starting at offset 0 of each file is considered, and its
-    first row there is the header, so no file is read whole.
+    first row there is the header, so no file is read whole. Header names are
+    plain ASCII column names, so the text reader's decoding suffices here;
+    the data itself is decoded as Latin-1 by the CSV reader.
     """
-    text = spark.read.option("encoding", LATIN_1).text(list(paths)).select(
+    text = spark.read.text(list(paths)).select(
         "value", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("pos"))
     first = text.where(F.col("start") == 0).groupBy("file_path").agg(F.min_by("value", "pos").alias("header"))
     return first
 
 
-def read_delimited_paths(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
+def read_delimited_paths(spark: SparkSession, paths: Sequence[str], multiline: bool = False,
+                         infer_types: bool = False) -> DataFrame:
     """Read delimited Latin-1 files with per-file separators into one frame of strings.
 
     Files sharing a layout (separator and header) are read by one CSV scan
     with a string schema taken from the header plus a spare trailing column;
     a filled spare column means a line with a surplus field, which is an
     error. Scans of different layouts are combined by column name. A missing
-    path is an error, as in any Spark read.
+    path is an error, as in any Spark read. Each row carries its source
+    position (``nom_arquivo``, ``pos_bloco``, ``pos_linha``), which orders the
+    rows of a file as they were delivered.
+
+    ``multiline`` allows quoted line breaks (a file is then read by one task);
+    ``infer_types`` lets Spark infer column types, which reads codes such as
+    '0532' as numbers, so the default keeps text.
     """
     headers = first_lines(spark, paths).withColumn("sep", detect_separator(F.col("header")))
     layouts = headers.groupBy("sep", "header").agg(F.collect_list("file_path").alias("files")).collect()
@@ -189,19 +198,23 @@ def read_delimited_paths(spark: SparkSession, paths: Sequence[str], multiline: b
         sep = layout["sep"] or "\u0000"
         names = [c.strip('"') for c in (layout["header"].split(sep) if layout["sep"] else [layout["header"]])]
         schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_surplus", StringType())])
+        reader = spark.read.option("inferSchema", True) if infer_types else spark.read.schema(schema)
         df = (
-            spark.read.schema(schema)
+            reader
             .option("header", True).option("sep", sep).option("encoding", LATIN_1)
             .option("quote", '"').option("escape", '"').option("multiLine", multiline)
             .option("mode", "PERMISSIVE")
             .csv(list(layout["files"]))
         )
-        surplus = df.where(F.col("_surplus").isNotNull()).limit(1).count()
-        if surplus:
+        if not infer_types and df.where(F.col("_surplus").isNotNull()).limit(1).count():
             raise ValueError(f"line with more fields than the header in {list(layout['files'])}")
-        frames.append(df.drop("_surplus").select(
-            *[null_token(F.col(f"`{n}`")).alias(n) for n in names],
-            F.col("_metadata.file_path").alias("nom_arquivo")))
+        values = [
+            (F.col(f"`{n}`") if infer_types else null_token(F.col(f"`{n}`"))).alias(n) for n in names]
+        frames.append(df.select(
+            *values,
+            F.col("_metadata.file_path").alias("nom_arquivo"),
+            F.col("_metadata.file_block_start").alias("pos_bloco"),
+            F.monotonically_increasing_id().alias("pos_linha")))
     if not frames:
         return spark.createDataFrame([], "nom_arquivo string")
     out = frames[0]

@@ -31,10 +31,12 @@ def spread(df: DataFrame) -> DataFrame:
     A feed delivered as one small file scans as a single task, which would
     clean every row on one core. A large feed already scans as many
     partitions and is returned unchanged, so no shuffle is added at scale.
+    Rows are hashed on all columns: deterministic on a task retry without the
+    sort a round-robin repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns)
     return df
 
 

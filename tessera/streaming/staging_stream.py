@@ -67,7 +67,7 @@ class StreamingStaging:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         seen = self.read(LEDGER, _LEDGER_SCHEMA).where(F.col("epoch") < epoch_id).select("id_lote")
         rows = batch.join(seen, "id_lote", "left_anti").checkpoint(eager=True)
-        plan = staging.plan_staging(rows, self.members, self.branches)
+        plan = staging.plan_staging(rows, self.members, self.branches, materialize=False)
         epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
 
         staged = plan.staged.select("*", epoch).checkpoint(eager=True)

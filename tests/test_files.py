@@ -103,3 +103,24 @@ def test_read_paths_binds_columns_by_name(spark, tmp_path):
     df = read_delimited_paths(spark, [str(tmp_path / "m1.csv"), str(tmp_path / "m2.txt")])
     got = sorted((r["num_cpf_cnpj"], r["des_nome_associado"]) for r in df.collect())
     assert got == [("m1", "João"), ("m2", None), ("m3", "Bia")]
+
+
+def test_read_paths_keeps_file_order_and_rejects_missing_or_surplus(spark, tmp_path):
+    # Made-up files for the test.
+    (tmp_path / "b.csv").write_bytes("cod_cooperativa,cod_agencia\n7,1\n8,2\n9,3\n".encode("latin-1"))
+    df = read_delimited_paths(spark, [str(tmp_path / "b.csv")])
+    ordered = [r["cod_cooperativa"] for r in df.orderBy("nom_arquivo", "pos_bloco", "pos_linha").collect()]
+    assert ordered == ["7", "8", "9"]
+    (tmp_path / "s.csv").write_bytes("a;b\n1;2;3\n".encode("latin-1"))
+    try:
+        read_delimited_paths(spark, [str(tmp_path / "s.csv")])
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("surplus field not reported")
+    try:
+        read_delimited_paths(spark, [str(tmp_path / "absent.csv")]).count()
+    except Exception as err:
+        assert "absent.csv" in str(err) or "PATH_NOT_FOUND" in str(err)
+    else:
+        raise AssertionError("missing file not reported")
