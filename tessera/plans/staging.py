@@ -277,6 +277,16 @@ def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_staging(feeds.card_txn_feed, members, branches).rejected
 
 
+def discarded_by_missing_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted transaction rows discarded for a missing key, per key column.
+
+    A row missing two keys counts under both; resent copies are not counted.
+    """
+    configure(spark)
+    counted = cleaning.build_clean_transactions(counted_rows(Feeds(spark, data_dir).card_txn_feed))
+    return discarded_by_key(counted)
+
+
 def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches delivered in several files: which file counts and whether copies match.
 
@@ -552,3 +562,10 @@ SELECT 'transactions', (SELECT count(*) FROM card_txn_feed),
        (SELECT count(*) FROM ({_COUNTED_ROWS_SQL})) - (SELECT count(*) FROM ({STAGE_TRANSACTIONS_SQL})),
        (SELECT count(*) FROM ({STAGE_TRANSACTIONS_SQL}))
 """
+
+DISCARDED_BY_MISSING_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{k}' AS coluna, count(*) FILTER (WHERE {k} IS NULL) AS qtd_linhas "
+    f"FROM ({cleaning.CLEAN_TRANSACTIONS_SQL}) "
+    f"WHERE (id_lote, nom_arquivo) IN (SELECT (id_lote, nom_arquivo) FROM ({COUNTED_FILES_SQL}))"
+    for k in KEY_COLUMNS
+)
