@@ -99,7 +99,7 @@ def check_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same results restated in DuckDB SQL, for tests ---------------------------
 
 def _not_null_sql(source: str, table: str, columns: list[str]) -> str:
     return " UNION ALL ".join(

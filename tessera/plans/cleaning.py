@@ -272,7 +272,7 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.unionByName(branches).where(F.col("qtd_linhas") > 1)
 
 
-# -- reference SQL ---------------------------------------------------------
+# -- the same results restated in DuckDB SQL, for tests ---------------------------
 
 CLEAN_MEMBER_ROWS_SQL = f"""
 SELECT * FROM (

@@ -216,7 +216,7 @@ def approx_ticket_quantiles_by_band(spark: SparkSession, data_dir: str) -> DataF
     return build_ticket_quantiles(fact_rows(feeds), _member_bands(feeds))
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same results restated in DuckDB SQL, for tests ---------------------------
 
 _FACT = star.FACT_TRANSACTIONS_SQL
 _STAGED = staging.STAGED_FULL_SQL

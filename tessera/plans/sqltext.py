@@ -1,6 +1,6 @@
-"""SQL text of the cleaning rules, for the reference queries run by DuckDB.
+"""SQL text of the cleaning rules, for the DuckDB restatements of the jobs.
 
-The reference queries restate each job in plain SQL over the feed tables so
+The restatements express each job in plain SQL over the feed tables so
 tests can compare the Spark result with an independent computation.
 """
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import amount_out_of_bounds, month_start, timestamp_literal
-from tessera.operators import ConstraintViolation, check_foreign_key, check_unique, upsert
+from tessera.operators import ConstraintViolation, check_foreign_key, upsert
 from tessera.plans import cleaning
 from tessera.plans import sqltext as q
 from tessera.session import configure
@@ -209,12 +209,9 @@ def _violations(df: DataFrame, spec: TableSpec, ranges: dict[str, tuple[int, int
     checks = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in spec.required]
     checks += [F.count_if(F.length(c) > n).alias(f"length>{n}:{c}") for c, n in spec.max_length.items()]
     checks += [F.count_if(~F.col(c).between(lo, hi)).alias(f"range:{c}") for c, (lo, hi) in ranges.items()]
+    checks.append((F.count(F.lit(1)) - F.count_distinct(*spec.key)).alias("duplicate keys"))
     row = df.agg(*checks).first()
-    found = [f"{name}={row[name]}" for name in row.asDict() if row[name]]
-    dup = check_unique(df, spec.key).count()
-    if dup:
-        found.append(f"duplicate keys={dup}")
-    return found
+    return [f"{name}={row[name]}" for name in row.asDict() if row[name]]
 
 
 def check_and_upsert(warehouse: Warehouse, spec: TableSpec, source: DataFrame,
@@ -457,7 +454,7 @@ def export_staging_jdbc(spark: SparkSession, data_dir: str, url: str | None = No
         F.col("vlr_transacao").cast("decimal(15,2)"), "nom_modalidade", "nom_cidade_estabelecimento")
 
 
-# -- reference SQL -----------------------------------------------------------------
+# -- the same results restated in DuckDB SQL, for tests ---------------------------
 
 COUNTED_FILES_SQL = """
 SELECT id_lote, arg_min(nom_arquivo, (primeira_recepcao, nom_arquivo)) AS nom_arquivo

@@ -359,7 +359,7 @@ def member_dim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# -- reference SQL -------------------------------------------------------------------
+# -- the same results restated in DuckDB SQL, for tests ---------------------------
 
 _STAGED = staging.STAGED_FULL_SQL
 

@@ -11,6 +11,7 @@ the current version.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,13 +108,14 @@ class Warehouse:
         self._writer(spec.name, empty, "ignore").parquet(self.version_path(spec.name, 1))
 
     def create_tables(self, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> list[str]:
-        """Create every missing table of ``specs``; existing tables are left alone."""
-        made = []
-        for spec in specs:
-            if not self.exists(spec.name):
-                self.create(spec)
-                made.append(spec.name)
-        return made
+        """Create every missing table of ``specs``; existing tables are left alone.
+
+        The empty writes are independent small jobs, submitted concurrently.
+        """
+        missing = [spec for spec in specs if not self.exists(spec.name)]
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(missing)))) as pool:
+            list(pool.map(self.create, missing))
+        return [spec.name for spec in missing]
 
 
 def replace_partitions(warehouse: Warehouse, table: str, rows: DataFrame) -> None:

@@ -59,7 +59,7 @@ def test_rejected_files_match_brute_force(spark, sf001):
     assert got <= names - accepted
 
 
-def test_detect_delimiter_matches_reference_sql(spark, duck, sf001):
+def test_detect_delimiter_matches_duckdb_sql(spark, duck, sf001):
     assert_same(files.detect_delimiter(spark, sf001), duck, files.DETECT_DELIMITER_SQL)
 
 
