@@ -8,6 +8,7 @@ from tessera.operators.dedup import (
     latest_value_per_key,
     most_frequent_per_key,
 )
+from tessera.operators.joins import lookup
 from tessera.operators.merge import assign_surrogate_keys, insert_if_absent, upsert
 from tessera.operators.quality import (
     ConstraintViolation,
@@ -22,6 +23,6 @@ from tessera.operators.quality import (
 __all__ = [
     "ConstraintViolation", "assign_surrogate_keys", "check_bounds", "check_domain",
     "check_foreign_key", "check_not_null", "check_unique", "insert_if_absent", "keep_first",
-    "keep_largest", "keep_latest", "keep_smallest", "latest_value_per_key",
+    "keep_largest", "keep_latest", "keep_smallest", "latest_value_per_key", "lookup",
     "most_frequent_per_key", "null_profile", "upsert",
 ]

@@ -1,0 +1,40 @@
+"""Lookups of many fact rows against a dimension, safe under key skew.
+
+A fact row finds its dimension row by key. When the dimension is small
+enough (its row count is checked first) it is broadcast and no shuffle
+happens. Otherwise the join is salted: each fact row gets one of ``buckets``
+salts from a hash of its own id, and every dimension row is copied once per
+salt, so the rows of a key that holds a third of the fact spread over
+``buckets`` tasks instead of one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+SALT_BUCKETS = 16
+
+
+def lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    row_id: Column,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``keys``: broadcast when small, salted otherwise.
+
+    ``row_id`` identifies a fact row, so a retried task draws the same salts.
+    """
+    keys = list(keys)
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), keys, how)
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(buckets)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))))
+    return salted_fact.join(salted_dim, keys + ["_salt"], how).drop("_salt")

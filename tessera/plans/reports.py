@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import calendar_columns, month_start
+from tessera.operators import lookup
 from tessera.plans import cleaning, staging, star
 from tessera.session import configure
 from tessera.sources.feeds import Feeds
@@ -145,8 +146,9 @@ def build_distinct_members(staged: DataFrame, approximate: bool = False, rsd: fl
 
 
 def build_ticket_quantiles(fact: DataFrame, member_bands: DataFrame, accuracy: int = 10000) -> DataFrame:
-    amounts = fact.where(F.col("vlr_transacao").isNotNull()).join(
-        member_bands.select("num_cpf_cnpj", "cod_faixa_renda"), "num_cpf_cnpj")
+    amounts = lookup(
+        fact.where(F.col("vlr_transacao").isNotNull()), member_bands.select("num_cpf_cnpj", "cod_faixa_renda"),
+        ["num_cpf_cnpj"], F.col("num_linha"))
     q = F.percentile_approx("vlr_transacao", [0.5, 0.9], accuracy)
     return amounts.groupBy("cod_faixa_renda", "nom_modalidade").agg(
         F.count(F.lit(1)).alias("qtd_valores"), q.alias("_q")).select(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import calendar_columns, date_literal, month_start, timestamp_literal
-from tessera.operators import assign_surrogate_keys, insert_if_absent, latest_value_per_key, upsert
+from tessera.operators import assign_surrogate_keys, insert_if_absent, latest_value_per_key, lookup, upsert
 from tessera.plans import cleaning, staging
 from tessera.session import configure
 from tessera.sources.feeds import Feeds
@@ -158,14 +158,12 @@ def build_fact(staged: DataFrame, dims: dict[str, DataFrame], first: dt.date, la
     cards = dims["dim_cartao"].select("num_plastico", "sk_cartao")
     modalities = dims["dim_modalidade"].select("nom_modalidade", "sk_modalidade")
     cities = dims["dim_localidade"].select("nom_cidade_estabelecimento", "sk_localidade")
-    joined = (
-        rows.join(F.broadcast(calendar), "dat_completa")
-        .join(members, "num_cpf_cnpj")
-        .join(branches, ["cod_cooperativa", "cod_agencia"])
-        .join(cards, "num_plastico")
-        .join(F.broadcast(modalities), "nom_modalidade")
-        .join(cities, "nom_cidade_estabelecimento", "left")
-    )
+    row_id = F.col("id_transacao")
+    joined = rows.join(F.broadcast(calendar), "dat_completa").join(F.broadcast(modalities), "nom_modalidade")
+    joined = lookup(joined, members, ["num_cpf_cnpj"], row_id)
+    joined = lookup(joined, branches, ["cod_cooperativa", "cod_agencia"], row_id)
+    joined = lookup(joined, cards, ["num_plastico"], row_id)
+    joined = lookup(joined, cities, ["nom_cidade_estabelecimento"], row_id, how="left")
     return joined.select(
         F.col("id_transacao").alias("sk_transacao"), "sk_tempo", "sk_associado", "sk_agencia", "sk_cartao",
         "sk_modalidade", "sk_localidade", F.col("dat_transacao").alias("dat_hora_transacao"), "vlr_transacao",
@@ -290,14 +288,16 @@ def fact_transactions(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
 def natural_fact_from_star(stored: dict[str, DataFrame]) -> DataFrame:
     """The stored fact with each surrogate replaced by its natural key."""
     fact = stored["fct_transacoes"]
+    row_id = F.col("sk_transacao")
+    joined = fact.join(F.broadcast(stored["dim_tempo"].select("sk_tempo", "dat_completa")), "sk_tempo")
+    joined = joined.join(F.broadcast(stored["dim_modalidade"]), "sk_modalidade")
+    joined = lookup(joined, stored["dim_associado"].select("sk_associado", "num_cpf_cnpj"), ["sk_associado"], row_id)
+    joined = lookup(joined, stored["dim_agencia"].select("sk_agencia", "cod_cooperativa", "cod_agencia"),
+                    ["sk_agencia"], row_id)
+    joined = lookup(joined, stored["dim_cartao"].select("sk_cartao", "num_plastico"), ["sk_cartao"], row_id)
+    joined = lookup(joined, stored["dim_localidade"], ["sk_localidade"], row_id, how="left")
     return (
-        fact.join(stored["dim_tempo"].select("sk_tempo", "dat_completa"), "sk_tempo")
-        .join(stored["dim_associado"].select("sk_associado", "num_cpf_cnpj"), "sk_associado")
-        .join(stored["dim_agencia"].select("sk_agencia", "cod_cooperativa", "cod_agencia"), "sk_agencia")
-        .join(stored["dim_cartao"].select("sk_cartao", "num_plastico"), "sk_cartao")
-        .join(F.broadcast(stored["dim_modalidade"]), "sk_modalidade")
-        .join(stored["dim_localidade"], "sk_localidade", "left")
-        .select(F.col("sk_transacao").alias("num_linha"), "dat_completa", "num_cpf_cnpj", "cod_cooperativa",
+        joined.select(F.col("sk_transacao").alias("num_linha"), "dat_completa", "num_cpf_cnpj", "cod_cooperativa",
                 "cod_agencia", "num_plastico", "nom_modalidade", "nom_cidade_estabelecimento",
                 "dat_hora_transacao", "vlr_transacao")
     )
