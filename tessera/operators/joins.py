@@ -30,8 +30,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``keys``: broadcast when small, salted otherwise.
 
-    ``row_id`` identifies a fact row, so a retried task draws the same salts.
+    ``how`` is inner, left, left_semi or left_anti; ``dim`` must hold at most
+    one row per key. ``row_id`` identifies a fact row, so a retried task draws
+    the same salts.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported lookup join: {how}")
     keys = list(keys)
     if dim.count() <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), keys, how)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import amount_out_of_bounds, month_start, timestamp_literal
-from tessera.operators import ConstraintViolation, check_foreign_key, upsert
+from tessera.operators import ConstraintViolation, check_foreign_key, lookup, upsert
 from tessera.plans import cleaning
 from tessera.plans import sqltext as q
 from tessera.session import configure
@@ -99,10 +99,19 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
 
     With ``materialize`` the cleaned rows of the counted files are
     checkpointed once: the batch verdict and the accepted rows both read
-    them, and writing them is cheaper than cleaning every row twice.
+    them, and writing them is cheaper than cleaning every row twice. The
+    per-batch tables are then small stored frames, so the joins of rows to
+    their batch check their size and broadcast them, or salt the join when
+    they are large, and a batch holding a third of all rows never lands in
+    one task. Without ``materialize`` (a streaming micro-batch, already
+    materialized) the joins are left to adaptive execution.
     """
     counted_ids = counted_files(file_receipts(card_txn_feed))
-    raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
+    if materialize:
+        counted_ids = counted_ids.checkpoint(eager=True)
+        raw = lookup(card_txn_feed, counted_ids, ["id_lote", "nom_arquivo"], F.col("num_linha"), "left_semi")
+    else:
+        raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
     counted = cleaning.build_clean_transactions(
         raw, extra=[amount_out_of_bounds("vlr_transacao").alias("_vlr_fora_limite")])
     if materialize:
@@ -159,7 +168,10 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         (F.col("qtd_sem_cartao_conta") > 0) | (F.col("qtd_fora_limite") > 0)
         | (F.col("qtd_associado_desconhecido") > 0) | (F.col("qtd_agencia_desconhecida") > 0)
     )
-    accepted = kept.join(rejected.select("id_lote"), "id_lote", "left_anti")
+    if materialize:
+        accepted = lookup(kept, rejected.select("id_lote"), ["id_lote"], F.col("num_linha"), "left_anti")
+    else:
+        accepted = kept.join(rejected.select("id_lote"), "id_lote", "left_anti")
     return StagingPlan(counted, kept, violations, rejected, to_staging_columns(accepted))
 
 

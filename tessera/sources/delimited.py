@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions.text import null_token
+from tessera.operators.joins import lookup
 
 # Candidate separators, in the order that settles ties.
 SEPARATORS = (";", ",", "\t", "|")
@@ -117,12 +118,14 @@ def split_data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     decoded = decode_lines(lines)
     headers = file_headers(decoded)
-    data = (
-        decoded.where((F.col("num_linha") > 1) & (F.length("linha") > 0))
-        .join(headers.select("nom_arquivo", "separador", "campos", "tipo_arquivo")
-              .withColumnRenamed("campos", "colunas"), "nom_arquivo")
-        .withColumn("campos", split_fields(F.col("linha"), F.col("separador")))
-    )
+    header_fields = headers.select(
+        "nom_arquivo", "separador", F.col("campos").alias("colunas"), "tipo_arquivo")
+    lines_of_data = decoded.where((F.col("num_linha") > 1) & (F.length("linha") > 0))
+    # One header row per file: broadcast when the file count allows, else a
+    # salted join, so a file holding most lines is split over many tasks.
+    data = lookup(
+        lines_of_data, header_fields, ["nom_arquivo"], F.struct("nom_arquivo", "num_linha")
+    ).withColumn("campos", split_fields(F.col("linha"), F.col("separador")))
     too_long = (
         data.where(F.size("campos") > F.size("colunas"))
         .groupBy("nom_arquivo").agg(F.count(F.lit(1)).alias("qtd_linhas"), F.min("num_linha").alias("primeira_linha"))
