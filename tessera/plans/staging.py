@@ -169,6 +169,7 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         | (F.col("qtd_associado_desconhecido") > 0) | (F.col("qtd_agencia_desconhecida") > 0)
     )
     if materialize:
+        rejected = rejected.checkpoint(eager=True)
         accepted = lookup(kept, rejected.select("id_lote"), ["id_lote"], F.col("num_linha"), "left_anti")
     else:
         accepted = kept.join(rejected.select("id_lote"), "id_lote", "left_anti")
