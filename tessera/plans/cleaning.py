@@ -22,7 +22,7 @@ from tessera.functions import (
     strip_text,
     zero_pad_code,
 )
-from tessera.operators import keep_first, keep_latest, null_profile
+from tessera.operators import keep_first, keep_latest, lookup, null_profile
 from tessera.plans import sqltext as q
 from tessera.sources.feeds import Feeds
 
@@ -124,7 +124,7 @@ def member_duplicates(member_feed: DataFrame) -> DataFrame:
             (-F.col("num_linha")).alias("neg_linha"),
         )).alias("_best"),
     ).where(F.col("_n") > 1)
-    return rows.join(per_key, "num_cpf_cnpj").select(
+    return lookup(rows, per_key, ["num_cpf_cnpj"], F.col("num_linha")).select(
         "num_cpf_cnpj", "num_linha", "dat_associacao", "des_nome_associado",
         (F.col("num_linha") == -F.col("_best.neg_linha")).alias("mantida"),
     )
