@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, new_work_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,6 +16,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` written as a table, so that its true size decides how Spark joins it."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str, spread: int = 64) -> DataFrame:
     """Number the rows of each group from 0 without gaps in column ``name``.
 

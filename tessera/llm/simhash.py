@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.groups import connected_components, split_hot_buckets, stored
+from tessera.llm.groups import connected_components, split_hot_buckets, stored, written
 
 BITS = 64
 SEED = 42
@@ -191,3 +191,18 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = distinct.join(parts.withColumnRenamed("node", "id"), "id", "left")
     named = stored(named.select("fingerprint", F.coalesce("component", "id").alias("component_id")))
     return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """Keep the document with the smallest id of each group, and all without an id.
+
+    Rows that repeat an id count as one document: one of them stays.
+    """
+    groups = stored(simhash_components(docs, id_col, text_col, shingle_words, radius).select("id", "component_id"))
+    other = written(groups.where("id <> component_id").select(F.col("id").alias(id_col)).distinct(), "near-duplicates")
+    again = groups.where("id = component_id").groupBy("id").count().where("count > 1")
+    again = written(again.select(F.col("id").alias(id_col)), "repeated-ids")
+    kept = docs.join(other, id_col, "left_anti")
+    repeated = kept.join(again, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.join(again, id_col, "left_anti").unionByName(repeated).select(docs.columns)
