@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_id, packing, secret_scan, sharding, simhash, source_mix
+from tessera.llm import (
+    embedding_dedup,
+    language_id,
+    license_scan,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    source_mix,
+    toxicity,
+)
 from tessera.llm.groups import stored
 
 SHARDS = 24
@@ -91,3 +102,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language_id.learn_languages(docs.where(~held_out))
     found = language_id.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), models)
     return found.select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each embedding at a cosine of 0.95 or more, and the one kept of each linked group."""
+    found = embedding_dedup.embedding_components(_read(spark, data_dir, "embeddings"), least_cosine=0.95)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings by inner product, for every twentieth embedding."""
+    found = neighbours.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the documents, with their place and the words that differ from the licence's own."""
+    return license_scan.find_licenses(_read(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of low quality and, given that, toxic; learned from the labelled ones."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic"))
+    chain = toxicity.fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    return toxicity.score_chain(docs, chain).select("doc_id", "p_low_quality", "p_toxic", "toxic")
