@@ -153,6 +153,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     ranked = F.array_sort(F.transform(F.map_entries("languages"), lambda e: F.struct(
         (-e["value"]).alias("share"), e["key"].alias("lang"))))
     top = F.try_element_at(ranked, F.lit(1))
+    # Not to be copied into the filters that read the prediction: it costs too much to run twice.
+    shares = shares.asNondeterministic()
     found = docs.withColumn("languages", shares(F.col(text_col).cast("string"))).withColumn("_top", top)
     return found.withColumns({
         "lang_pred": F.coalesce(F.col("_top.lang"), F.lit(UNDETERMINED)),
