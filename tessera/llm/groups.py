@@ -28,8 +28,8 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], name
 
     A group is dealt over ``spread`` parts by a hash of its ordering columns;
     each part is numbered on its own and starts where the parts before it end,
-    so one group holding a third of all rows never meets in one task. ``df`` is
-    read twice: pass stored rows or a cheap plan.
+    so one group holding a third of all rows never meets in one task. Group
+    columns hold no nulls. ``df`` is read twice: pass stored rows or a cheap plan.
     """
     keys = [*groups, "_part"]
     dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(spread)))
@@ -38,13 +38,11 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], name
         .withColumn("_start", F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_part")) - F.col("_rows"))
         .drop("_rows")
     )
-    starts = starts.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_start")
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    # Joined on the keys the rows are already dealt by, so they move only once.
     return (
-        dealt.withColumn("_inside", inside).join(starts, same)
-        .withColumn(name, F.col("_inside") + F.col("_start"))
-        .drop("_inside", "_start", "_part", *[f"_of_{k}" for k in keys])
+        dealt.withColumn("_inside", inside).join(starts, keys)
+        .select(*[c for c in df.columns if c != name], (F.col("_inside") + F.col("_start")).alias(name))
     )
 
 

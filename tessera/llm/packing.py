@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.groups import number_rows, stored
+from tessera.llm.groups import number_rows, written
 
 # Distinct words a worker remembers before it starts afresh, and documents tokenised at a time.
 REMEMBERED_WORDS = 1_000_000
@@ -205,4 +205,4 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenise documents and pack their pieces, ids included, into sequences of ``capacity`` tokens."""
-    return pack_pieces(stored(token_pieces(docs, tokenizer_path, capacity, end_id)), capacity)
+    return pack_pieces(written(token_pieces(docs, tokenizer_path, capacity, end_id), "token-pieces"), capacity)
