@@ -158,5 +158,5 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     found = docs.withColumn("languages", shares(F.col(text_col).cast("string"))).withColumn("_top", top)
     return found.withColumns({
         "lang_pred": F.coalesce(F.col("_top.lang"), F.lit(UNDETERMINED)),
-        "score": F.coalesce(F.least(-F.col("_top.share"), F.lit(1.0)), F.lit(0.0)),
+        "score": F.when(F.col("_top").isNull(), 0.0).otherwise(F.least(-F.col("_top.share"), F.lit(1.0))),
     }).drop("_top")

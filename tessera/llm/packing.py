@@ -53,7 +53,7 @@ class WordTokenizer:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
             self.pieces.clear()
-        new = {word: [word] if word in whole or BEYOND_LATIN.search(word) else PIECES.findall(word)
+        new = {word: [word] if word in whole or BEYOND_LATIN.search(word) else PIECES.findall(word.lower())
                for word in set(chain.from_iterable(split)).difference(self.words)}
         pieces = list(set(chain.from_iterable(new.values())).difference(self.pieces))
         for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
