@@ -22,7 +22,7 @@ from tessera.functions import (
     strip_text,
     zero_pad_code,
 )
-from tessera.operators import keep_first, keep_latest, lookup, null_profile
+from tessera.operators import keep_first, keep_latest, null_profile
 from tessera.plans import sqltext as q
 from tessera.sources.feeds import Feeds
 
@@ -63,11 +63,14 @@ def build_clean_members(member_feed: DataFrame, code_type: str = "smallint") ->
     return keep_latest(rows, ["num_cpf_cnpj"], "dat_associacao", "num_linha").select(*MEMBER_COLUMNS)
 
 
-def clean_branch_rows(branch_feed: DataFrame) -> DataFrame:
-    """Every branch row cleaned; rows without cooperative or branch are dropped."""
+def clean_branch_rows(branch_feed: DataFrame, code_type: str = "bigint") -> DataFrame:
+    """Every branch row cleaned; rows without cooperative or branch are dropped.
+
+    A branch code that ``code_type`` cannot hold counts as missing.
+    """
     return branch_feed.select(
         zero_pad_code("cod_cooperativa").alias("cod_cooperativa"),
-        parse_integer("cod_agencia").alias("cod_agencia"),
+        parse_integer("cod_agencia").try_cast(code_type).alias("cod_agencia"),
         normalize_text("des_nome_cooperativa").alias("des_nome_cooperativa"),
         normalize_text("des_nome_agencia").alias("des_nome_agencia"),
         F.col("num_linha"),
@@ -76,12 +79,8 @@ def clean_branch_rows(branch_feed: DataFrame) -> DataFrame:
 
 def build_clean_branches(branch_feed: DataFrame, code_type: str = "smallint") -> DataFrame:
     """One row per (cooperative, branch): the first in file order."""
-    rows = clean_branch_rows(branch_feed)
-    return (
-        keep_first(rows, ["cod_cooperativa", "cod_agencia"], "num_linha")
-        .withColumn("cod_agencia", F.col("cod_agencia").try_cast(code_type))
-        .select(*BRANCH_COLUMNS)
-    )
+    rows = clean_branch_rows(branch_feed, code_type)
+    return keep_first(rows, ["cod_cooperativa", "cod_agencia"], "num_linha").select(*BRANCH_COLUMNS)
 
 
 def build_clean_transactions(card_txn_feed: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
@@ -124,7 +123,7 @@ def member_duplicates(member_feed: DataFrame) -> DataFrame:
             (-F.col("num_linha")).alias("neg_linha"),
         )).alias("_best"),
     ).where(F.col("_n") > 1)
-    return lookup(rows, per_key, ["num_cpf_cnpj"], F.col("num_linha")).select(
+    return rows.join(per_key, ["num_cpf_cnpj"]).select(
         "num_cpf_cnpj", "num_linha", "dat_associacao", "des_nome_associado",
         (F.col("num_linha") == -F.col("_best.neg_linha")).alias("mantida"),
     )
@@ -306,7 +305,7 @@ CLEAN_BRANCHES_SQL = f"""
 SELECT cod_cooperativa, TRY_CAST(cod_agencia AS SMALLINT) AS cod_agencia, des_nome_cooperativa,
        des_nome_agencia, num_linha
 FROM (SELECT *, row_number() OVER (PARTITION BY cod_cooperativa, cod_agencia ORDER BY num_linha) AS rn
-      FROM ({CLEAN_BRANCH_ROWS_SQL})) WHERE rn = 1
+      FROM ({CLEAN_BRANCH_ROWS_SQL}) WHERE TRY_CAST(cod_agencia AS SMALLINT) IS NOT NULL) WHERE rn = 1
 """
 
 CLEAN_TRANSACTIONS_SQL = f"""

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.text import null_token
+from tessera.operators import keep_smallest
+from tessera.plans.cleaning import clean_member_rows
 from tessera.session import configure
 from tessera.sources.delimited import (
     detect_delimiters,
@@ -16,6 +20,9 @@ from tessera.sources.delimited import (
 from tessera.sources.feeds import Feeds
 
 
+MEMBER_FIELDS = ["num_cpf_cnpj", "des_nome_associado", "dat_associacao", "cod_faixa_renda", "des_faixa_renda"]
+
+
 def extract_feeds(spark: SparkSession, members: Sequence[str], branches: Sequence[str],
                   transactions: Sequence[str]) -> dict[str, DataFrame]:
     """Read the three delivered feeds from delimited files into frames of text.
@@ -42,6 +49,32 @@ def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delimited_lines(Feeds(spark, data_dir).feed_file_lines)
 
 
+def build_members_from_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned member register from the physical lines of delivered member files.
+
+    One row per member over all files: the latest join date, ties to the first
+    file by name and its first line.
+    """
+    accepted, _ = split_data_lines(lines)
+
+    def field(name: str) -> Column:
+        place = F.nullif(F.array_position("colunas", name), F.lit(0)).cast("int")
+        return null_token(F.try_element_at("campos", place)).alias(name)
+
+    rows = accepted.where(F.col("tipo_arquivo") == "members").select(
+        *[field(name) for name in MEMBER_FIELDS], F.struct("nom_arquivo", "num_linha").alias("num_linha"))
+    joined = F.col("dat_associacao")
+    kept = keep_smallest(
+        clean_member_rows(rows), ["num_cpf_cnpj"], [joined.isNull(), -F.unix_date(joined), F.col("num_linha")])
+    return kept.select(*MEMBER_FIELDS, "num_linha.nom_arquivo", "num_linha.num_linha")
+
+
+def members_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned member register built from the delivered member files."""
+    configure(spark)
+    return build_members_from_lines(Feeds(spark, data_dir).feed_file_lines)
+
+
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files rejected whole, with the reason."""
     configure(spark)

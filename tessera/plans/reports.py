@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import calendar_columns, month_start
-from tessera.operators import lookup
 from tessera.plans import cleaning, staging, star
 from tessera.session import configure
 from tessera.sources.feeds import Feeds
@@ -119,36 +118,23 @@ def build_card_reissues(staged: DataFrame) -> DataFrame:
     )
 
 
-def build_distinct_members(staged: DataFrame, approximate: bool = False, rsd: float = 0.01,
-                           exact_below: int = 2000) -> DataFrame:
+def build_distinct_members(staged: DataFrame, approximate: bool = False, sketch_bits: int = 14) -> DataFrame:
     """Distinct members and cards per cooperative and month.
 
-    The approximate form estimates every group with HyperLogLog++ (relative
-    standard deviation ``rsd``), then counts exactly the groups estimated
-    below ``exact_below``, where a sketch's error on a few values is largest
-    and an exact count is cheap.
+    The approximate form keeps one sketch of 2^``sketch_bits`` cells per group:
+    exact for small groups, within about 1% for large ones.
     """
-    keys = ["cod_cooperativa", "mes"]
-    exact = staged.groupBy(*keys).agg(
-        F.count_distinct("num_cpf_cnpj").alias("qtd_associados"),
-        F.count_distinct("num_plastico").alias("qtd_cartoes"))
-    if not approximate:
-        return exact
-    estimate = staged.groupBy(*keys).agg(
-        F.approx_count_distinct("num_cpf_cnpj", rsd).alias("_m"),
-        F.approx_count_distinct("num_plastico", rsd).alias("_c"))
-    small = estimate.where((F.col("_m") < exact_below) | (F.col("_c") < exact_below)).select(*keys)
-    exact_small = staged.join(small, keys, "left_semi").groupBy(*keys).agg(
-        F.count_distinct("num_cpf_cnpj").alias("_em"), F.count_distinct("num_plastico").alias("_ec"))
-    return estimate.join(exact_small, keys, "left").select(
-        *keys, F.coalesce("_em", "_m").cast("bigint").alias("qtd_associados"),
-        F.coalesce("_ec", "_c").cast("bigint").alias("qtd_cartoes"))
+    def distinct(column: str) -> Column:
+        if approximate:
+            return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits)), F.lit(0)).cast("bigint")
+        return F.count_distinct(column)
+
+    return staged.groupBy("cod_cooperativa", "mes").agg(
+        distinct("num_cpf_cnpj").alias("qtd_associados"), distinct("num_plastico").alias("qtd_cartoes"))
 
 
 def build_ticket_quantiles(fact: DataFrame, member_bands: DataFrame, accuracy: int = 10000) -> DataFrame:
-    amounts = lookup(
-        fact.where(F.col("vlr_transacao").isNotNull()), member_bands.select("num_cpf_cnpj", "cod_faixa_renda"),
-        ["num_cpf_cnpj"], F.col("num_linha"))
+    amounts = fact.where(F.col("vlr_transacao").isNotNull()).join(member_bands.select("num_cpf_cnpj", "cod_faixa_renda"), ["num_cpf_cnpj"])
     q = F.percentile_approx("vlr_transacao", [0.5, 0.9], accuracy)
     return amounts.groupBy("cod_faixa_renda", "nom_modalidade").agg(
         F.count(F.lit(1)).alias("qtd_valores"), q.alias("_q")).select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import amount_out_of_bounds, month_start, timestamp_literal
-from tessera.operators import ConstraintViolation, check_foreign_key, lookup, upsert
+from tessera.operators import ConstraintViolation, check_foreign_key, upsert
 from tessera.plans import cleaning
 from tessera.plans import sqltext as q
 from tessera.session import configure
@@ -93,29 +93,17 @@ class StagingPlan:
     staged: DataFrame       # rows of accepted batches, in staging types
 
 
-def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFrame,
-                 materialize: bool = True) -> StagingPlan:
+def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFrame) -> StagingPlan:
     """Stage ``card_txn_feed`` against the cleaned member and branch registers.
 
-    With ``materialize`` the cleaned rows of the counted files are
-    checkpointed once: the batch verdict and the accepted rows both read
-    them, and writing them is cheaper than cleaning every row twice. The
-    per-batch tables are then small stored frames, so the joins of rows to
-    their batch check their size and broadcast them, or salt the join when
-    they are large, and a batch holding a third of all rows never lands in
-    one task. Without ``materialize`` (a streaming micro-batch, already
-    materialized) the joins are left to adaptive execution.
+    Only the verdict is stored: the file that counts and the rejected batches,
+    a row per batch each. The accepted rows are read from the feed again, so a
+    query over them scans just the columns it needs.
     """
-    counted_ids = counted_files(file_receipts(card_txn_feed))
-    if materialize:
-        counted_ids = counted_ids.checkpoint(eager=True)
-        raw = lookup(card_txn_feed, counted_ids, ["id_lote", "nom_arquivo"], F.col("num_linha"), "left_semi")
-    else:
-        raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
+    counted_ids = counted_files(file_receipts(card_txn_feed)).checkpoint(eager=True)
+    raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
     counted = cleaning.build_clean_transactions(
         raw, extra=[amount_out_of_bounds("vlr_transacao").alias("_vlr_fora_limite")])
-    if materialize:
-        counted = counted.checkpoint(eager=True)
 
     out_of_bounds = (
         ~F.col("cod_conta").between(*INT32) | ~F.col("cod_agencia").between(*INT16)
@@ -168,11 +156,8 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         (F.col("qtd_sem_cartao_conta") > 0) | (F.col("qtd_fora_limite") > 0)
         | (F.col("qtd_associado_desconhecido") > 0) | (F.col("qtd_agencia_desconhecida") > 0)
     )
-    if materialize:
-        rejected = rejected.checkpoint(eager=True)
-        accepted = lookup(kept, rejected.select("id_lote"), ["id_lote"], F.col("num_linha"), "left_anti")
-    else:
-        accepted = kept.join(rejected.select("id_lote"), "id_lote", "left_anti")
+    rejected = rejected.checkpoint(eager=True)
+    accepted = kept.join(rejected.select("id_lote"), "id_lote", "left_anti")
     return StagingPlan(counted, kept, violations, rejected, to_staging_columns(accepted))
 
 
@@ -208,12 +193,11 @@ def staged_rows(feeds: Feeds) -> DataFrame:
     return plan_staging(feeds.card_txn_feed, members, branches).staged
 
 
-def append_new_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Append staged rows of batches the staging table does not hold yet."""
+def new_batches(warehouse: Warehouse, card_txn_feed: DataFrame) -> DataFrame:
+    """Feed rows of the batches that the staging table does not hold yet."""
     warehouse.create(STG_TRANSACOES)
     present = warehouse.read("stg_transacoes").select("id_lote").distinct()
-    fresh = staged.join(present, "id_lote", "left_anti")
-    return warehouse.append("stg_transacoes", fresh)
+    return card_txn_feed.join(present, "id_lote", "left_anti")
 
 
 # -- master data ---------------------------------------------------------------
@@ -255,12 +239,16 @@ def load_master_data(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
         warehouse, STG_AGENCIAS, branches,
         extra_violations=[f"range:cod_agencia={out_of_range}"] if out_of_range else None)
 
+    wide = cleaning.build_clean_members(feeds.member_feed, code_type="bigint")
+    bad_codes = wide.where(~F.col("cod_faixa_renda").between(*INT16)).count()
     orphans = check_foreign_key(members, stored_bands, ["cod_faixa_renda"]).count()
     check_and_upsert(
         warehouse, STG_ASSOCIADOS, members,
-        extra_violations=[f"unknown band={orphans}"] if orphans else None)
+        extra_violations=[f"{rule}={n}" for rule, n in
+                          (("range:cod_faixa_renda", bad_codes), ("unknown band", orphans)) if n])
 
-    counts = [(t.name, warehouse.read(t.name).count()) for t in (DIM_FAIXA_RENDA, STG_AGENCIAS, STG_ASSOCIADOS)]
+    loaded = {"bands": DIM_FAIXA_RENDA, "branches": STG_AGENCIAS, "members": STG_ASSOCIADOS}
+    counts = [(name, warehouse.read(table.name).count()) for name, table in loaded.items()]
     return warehouse.spark.createDataFrame(counts, "tabela string, qtd_linhas bigint")
 
 
@@ -274,8 +262,11 @@ def stage_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """
     configure(spark)
     warehouse = warehouse or Warehouse.fresh(spark, "staging")
-    stored = append_new_batches(warehouse, staged_rows(Feeds(spark, data_dir)))
-    return stored.select(*STAGED_COLUMNS)
+    feeds = Feeds(spark, data_dir)
+    members = cleaning.build_clean_members(feeds.member_feed)
+    branches = cleaning.build_clean_branches(feeds.coop_branch_feed)
+    staged = plan_staging(new_batches(warehouse, feeds.card_txn_feed), members, branches).staged
+    return warehouse.append("stg_transacoes", staged).select(*STAGED_COLUMNS)
 
 
 def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,11 +344,10 @@ def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse.create_tables()
     load_master_data(warehouse, feeds)
 
-    members = cleaning.build_clean_members(feeds.member_feed)
-    branches = cleaning.build_clean_branches(feeds.coop_branch_feed)
     feed = feeds.card_txn_feed
-    plan = plan_staging(feed, members, branches)
-    stored = append_new_batches(warehouse, plan.staged)
+    plan = plan_staging(
+        new_batches(warehouse, feed), warehouse.read("stg_associados"), warehouse.read("stg_agencias"))
+    stored = warehouse.append("stg_transacoes", plan.staged)
 
     # Row counts come from the per-file receipts (one small row per file) and
     # the stored table, so the audit does not rerun the staging plan.
@@ -403,7 +393,6 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
     log = warehouse.read("controle_lotes")
     done = log.where(F.col("des_status").isin(FINISHED, REJECTED)).select("id_lote")
 
-    plan = plan_staging(card_txn_feed, members, branches)
     receipts = file_receipts(card_txn_feed)
     todo = (
         receipts.join(counted_files(receipts), ["id_lote", "nom_arquivo"], "left_semi")
@@ -413,6 +402,7 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
     if todo.isEmpty():
         return spark.createDataFrame([], STG_TRANSACOES.schema).select(*STAGED_COLUMNS)
 
+    plan = plan_staging(card_txn_feed.join(todo.select("id_lote"), "id_lote", "left_semi"), members, branches)
     started = _log_rows(todo, STARTED, run_ts)
     warehouse.write("controle_lotes", upsert(log, started, ["id_lote"], CONTROLE_LOTES.columns[1:]))
 
@@ -548,9 +538,9 @@ SELECT {', '.join(EXPORT_COLUMNS)} FROM ({STAGE_TRANSACTIONS_SQL})
 """
 
 STAGE_MASTER_DATA_SQL = f"""
-SELECT 'dim_faixa_renda' AS tabela, count(*) AS qtd_linhas FROM ({cleaning.INCOME_BANDS_SQL})
-UNION ALL SELECT 'stg_agencias', count(*) FROM ({cleaning.CLEAN_BRANCHES_SQL})
-UNION ALL SELECT 'stg_associados', count(*) FROM ({cleaning.CLEAN_MEMBERS_SQL})
+SELECT 'bands' AS tabela, count(*) AS qtd_linhas FROM ({cleaning.INCOME_BANDS_SQL})
+UNION ALL SELECT 'branches', count(*) FROM ({cleaning.CLEAN_BRANCHES_SQL})
+UNION ALL SELECT 'members', count(*) FROM ({cleaning.CLEAN_MEMBERS_SQL})
 """
 
 _COUNTED_ROWS_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import calendar_columns, date_literal, month_start, timestamp_literal
-from tessera.operators import assign_surrogate_keys, insert_if_absent, latest_value_per_key, lookup, upsert
+from tessera.operators import assign_surrogate_keys, insert_if_absent, latest_value_per_key, upsert
 from tessera.plans import cleaning, staging
 from tessera.session import configure
 from tessera.sources.feeds import Feeds
@@ -158,12 +158,11 @@ def build_fact(staged: DataFrame, dims: dict[str, DataFrame], first: dt.date, la
     cards = dims["dim_cartao"].select("num_plastico", "sk_cartao")
     modalities = dims["dim_modalidade"].select("nom_modalidade", "sk_modalidade")
     cities = dims["dim_localidade"].select("nom_cidade_estabelecimento", "sk_localidade")
-    row_id = F.col("id_transacao")
     joined = rows.join(F.broadcast(calendar), "dat_completa").join(F.broadcast(modalities), "nom_modalidade")
-    joined = lookup(joined, members, ["num_cpf_cnpj"], row_id)
-    joined = lookup(joined, branches, ["cod_cooperativa", "cod_agencia"], row_id)
-    joined = lookup(joined, cards, ["num_plastico"], row_id)
-    joined = lookup(joined, cities, ["nom_cidade_estabelecimento"], row_id, how="left")
+    joined = joined.join(members, ["num_cpf_cnpj"])
+    joined = joined.join(branches, ["cod_cooperativa", "cod_agencia"])
+    joined = joined.join(cards, ["num_plastico"])
+    joined = joined.join(cities, ["nom_cidade_estabelecimento"], "left")
     return joined.select(
         F.col("id_transacao").alias("sk_transacao"), "sk_tempo", "sk_associado", "sk_agencia", "sk_cartao",
         "sk_modalidade", "sk_localidade", F.col("dat_transacao").alias("dat_hora_transacao"), "vlr_transacao",
@@ -204,12 +203,21 @@ def load_star(warehouse: Warehouse, feeds: Feeds, staged: DataFrame, run_ts: dt.
     stored["dim_localidade"] = warehouse.write(
         "dim_localidade", build_dim_city(_target(warehouse, DIM_LOCALIDADE), staged))
 
-    fact = _target(warehouse, FCT_TRANSACOES)
-    new_rows = insert_if_absent(fact, build_fact(staged, stored, first, last, run_ts), ["sk_transacao"])
-    stored["fct_transacoes"] = warehouse.append("fct_transacoes", new_rows)
+    stored["fct_transacoes"] = load_fact(warehouse, staged, stored, run_ts, calendar)
     return stored
 
 
+def load_fact(warehouse: Warehouse, staged: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime = RUN_TS,
+              calendar: tuple[dt.date, dt.date] = CALENDAR_2025) -> DataFrame:
+    """Add the staged transactions that the stored fact does not hold yet.
+
+    Only the fact's key and month are compared, so the stored measures are not read.
+    """
+    present = _target(warehouse, FCT_TRANSACOES).select("mes", "sk_transacao")
+    new_rows = insert_if_absent(present, build_fact(staged, dims, *calendar, run_ts), ["mes", "sk_transacao"])
+    return warehouse.append("fct_transacoes", new_rows)
+
+
 def _staged(feeds: Feeds) -> DataFrame:
     """Staged rows, materialized once in the checkpoint folder.
 
@@ -285,17 +293,30 @@ def fact_transactions(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
     return natural_fact_from_star(stored)
 
 
+def fact_rerun_counts(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Rows offered to, added to and held by the fact in two loads of the same staged transactions."""
+    configure(spark)
+    feeds = Feeds(spark, data_dir)
+    warehouse = _fresh(spark, None)
+    staged = _staged(feeds)
+    offered = staged.count()
+    stored = load_star(warehouse, feeds, staged, run_ts)
+    first = stored["fct_transacoes"].count()
+    second = load_fact(warehouse, staged, stored, run_ts).count()
+    return spark.createDataFrame(
+        [(1, offered, first, first), (2, offered, second - first, second)],
+        "carga int, qtd_lidas bigint, qtd_inseridas bigint, qtd_linhas bigint")
+
+
 def natural_fact_from_star(stored: dict[str, DataFrame]) -> DataFrame:
     """The stored fact with each surrogate replaced by its natural key."""
     fact = stored["fct_transacoes"]
-    row_id = F.col("sk_transacao")
     joined = fact.join(F.broadcast(stored["dim_tempo"].select("sk_tempo", "dat_completa")), "sk_tempo")
     joined = joined.join(F.broadcast(stored["dim_modalidade"]), "sk_modalidade")
-    joined = lookup(joined, stored["dim_associado"].select("sk_associado", "num_cpf_cnpj"), ["sk_associado"], row_id)
-    joined = lookup(joined, stored["dim_agencia"].select("sk_agencia", "cod_cooperativa", "cod_agencia"),
-                    ["sk_agencia"], row_id)
-    joined = lookup(joined, stored["dim_cartao"].select("sk_cartao", "num_plastico"), ["sk_cartao"], row_id)
-    joined = lookup(joined, stored["dim_localidade"], ["sk_localidade"], row_id, how="left")
+    joined = joined.join(stored["dim_associado"].select("sk_associado", "num_cpf_cnpj"), ["sk_associado"])
+    joined = joined.join(stored["dim_agencia"].select("sk_agencia", "cod_cooperativa", "cod_agencia"), ["sk_agencia"])
+    joined = joined.join(stored["dim_cartao"].select("sk_cartao", "num_plastico"), ["sk_cartao"])
+    joined = joined.join(stored["dim_localidade"], ["sk_localidade"], "left")
     return (
         joined.select(F.col("sk_transacao").alias("num_linha"), "dat_completa", "num_cpf_cnpj", "cod_cooperativa",
                 "cod_agencia", "num_plastico", "nom_modalidade", "nom_cidade_estabelecimento",

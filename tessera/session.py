@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on: adaptive execution re-plans joins
 # from real sizes (broadcasting only sides measured small), coalesces small
-# shuffle partitions and splits skewed ones.
+# shuffle partitions and splits skewed ones, also where that costs a further
+# shuffle of the joined rows.
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
 }
 

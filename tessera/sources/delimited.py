@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions.text import null_token
-from tessera.operators.joins import lookup
 
 # Candidate separators, in the order that settles ties.
 SEPARATORS = (";", ",", "\t", "|")
@@ -121,11 +120,8 @@ def split_data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     header_fields = headers.select(
         "nom_arquivo", "separador", F.col("campos").alias("colunas"), "tipo_arquivo")
     lines_of_data = decoded.where((F.col("num_linha") > 1) & (F.length("linha") > 0))
-    # One header row per file: broadcast when the file count allows, else a
-    # salted join, so a file holding most lines is split over many tasks.
-    data = lookup(
-        lines_of_data, header_fields, ["nom_arquivo"], F.struct("nom_arquivo", "num_linha")
-    ).withColumn("campos", split_fields(F.col("linha"), F.col("separador")))
+    data = lines_of_data.join(header_fields, "nom_arquivo").withColumn(
+        "campos", split_fields(F.col("linha"), F.col("separador")))
     too_long = (
         data.where(F.size("campos") > F.size("colunas"))
         .groupBy("nom_arquivo").agg(F.count(F.lit(1)).alias("qtd_linhas"), F.min("num_linha").alias("primeira_linha"))
@@ -183,9 +179,8 @@ def read_delimited_paths(spark: SparkSession, paths: Sequence[str], multiline: b
     """Read delimited Latin-1 files with per-file separators into one frame of strings.
 
     Files sharing a layout (separator and header) are read by one CSV scan
-    with a string schema taken from the header plus a spare trailing column;
-    a filled spare column means a line with a surplus field, which is an
-    error. Scans of different layouts are combined by column name. A missing
+    with a string schema taken from the header. A line with more fields than the
+    header, empty ones included, fails the read that meets it. Scans of different layouts are combined by column name. A missing
     path is an error, as in any Spark read. Each row carries its source
     position (``nom_arquivo``, ``pos_bloco``, ``pos_linha``), which orders the
     rows of a file as they were delivered.
@@ -200,17 +195,20 @@ def read_delimited_paths(spark: SparkSession, paths: Sequence[str], multiline: b
     for layout in layouts:
         sep = layout["sep"] or "\u0000"
         names = [c.strip('"') for c in (layout["header"].split(sep) if layout["sep"] else [layout["header"]])]
-        schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_surplus", StringType())])
+        schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_malformed", StringType())])
         reader = spark.read.option("inferSchema", True) if infer_types else spark.read.schema(schema)
         df = (
             reader
             .option("header", True).option("sep", sep).option("encoding", LATIN_1)
             .option("quote", '"').option("escape", '"').option("multiLine", multiline)
-            .option("mode", "PERMISSIVE")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
             .csv(list(layout["files"]))
         )
-        if not infer_types and df.where(F.col("_surplus").isNotNull()).limit(1).count():
-            raise ValueError(f"line with more fields than the header in {list(layout['files'])}")
+        if not infer_types:
+            # Short lines are malformed to the reader as well, but allowed here.
+            surplus = F.size(split_fields(F.col("_malformed"), F.lit(layout["sep"]))) > len(names)
+            message = F.concat(F.lit("line with more fields than the header: "), F.col("_malformed"))
+            df = df.where(F.when(surplus, F.raise_error(message).cast("boolean")).otherwise(True))
         values = [
             (F.col(f"`{n}`") if infer_types else null_token(F.col(f"`{n}`"))).alias(n) for n in names]
         frames.append(df.select(

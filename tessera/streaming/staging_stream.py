@@ -3,16 +3,17 @@
 A file stream of raw transaction rows feeds ``foreachBatch``. Each
 micro-batch (epoch):
 
-1. drops rows of batches an earlier epoch already decided (the ledger);
-2. stages the rest with the batch rules (first receipt counts, rows lacking
-   keys discarded, a batch with any violation rejected whole);
-3. writes the staged rows, the ledger entries and the epoch's partial
-   monthly volumes into partitions named by the epoch.
-
-Every write of an epoch overwrites only that epoch's partitions, and an epoch
-reads only the ledger of earlier epochs, so a replayed epoch after a restart
-rewrites exactly what it wrote before: no loss, no repeats. The streaming
-checkpoint records which files each epoch consumed.
+1. stores its raw rows;
+2. stages every batch it touches anew, from all rows of that batch seen so far,
+   by the batch rules (first receipt counts, rows lacking keys discarded, a
+   batch with any violation rejected whole);
+3. records which batches it decided. The latest decision on a batch holds.
+
+So a batch may arrive in several epochs, and files in any order. Every write of
+an epoch overwrites only that epoch's partitions, and an epoch reads only rows
+up to its own, so a replay after a restart rewrites exactly what was there: no
+loss, no repeats. The streaming checkpoint records which files each epoch
+consumed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tessera.plans import staging
 
 STAGED = "staged"
 LEDGER = "ledger"
-VOLUME = "volume_partials"
+RAW = "raw"
 
 _STAGED_SCHEMA = (
     "num_linha bigint, id_transacao bigint, id_lote string, num_cpf_cnpj string, cod_cooperativa string, "
@@ -35,8 +36,7 @@ _STAGED_SCHEMA = (
     "vlr_transacao decimal(15,2), nom_modalidade string, nom_cidade_estabelecimento string, "
     "dat_recebimento timestamp_ntz, epoch bigint, mes date"
 )
-_LEDGER_SCHEMA = "id_lote string, nom_arquivo string, aceito boolean, epoch bigint"
-_VOLUME_SCHEMA = "cod_cooperativa string, mes date, qtd_transacoes bigint, volume_total decimal(25,2), epoch bigint"
+_LEDGER_SCHEMA = "id_lote string, epoch bigint"
 
 
 @dataclass
@@ -55,8 +55,8 @@ class StreamingStaging:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def create(self) -> None:
-        """Create the three output tables empty, leaving existing ones alone."""
-        for name, schema in ((STAGED, _STAGED_SCHEMA), (LEDGER, _LEDGER_SCHEMA), (VOLUME, _VOLUME_SCHEMA)):
+        """Create the output tables empty, leaving existing ones alone."""
+        for name, schema in ((STAGED, _STAGED_SCHEMA), (LEDGER, _LEDGER_SCHEMA)):
             parts = ["epoch", "mes"] if name == STAGED else ["epoch"]
             self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(self.path(name))
 
@@ -65,25 +65,14 @@ class StreamingStaging:
             .parquet(self.path(name))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        seen = self.read(LEDGER, _LEDGER_SCHEMA).where(F.col("epoch") < epoch_id).select("id_lote")
-        rows = batch.join(seen, "id_lote", "left_anti").checkpoint(eager=True)
-        plan = staging.plan_staging(rows, self.members, self.branches, materialize=False)
         epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
-
-        staged = plan.staged.select("*", epoch).checkpoint(eager=True)
-        self._overwrite_epoch(staged, STAGED, ["epoch", "mes"])
-
-        volume = staged.groupBy("cod_cooperativa", "mes").agg(
-            F.count(F.lit(1)).alias("qtd_transacoes"),
-            F.sum("vlr_transacao").cast("decimal(25,2)").alias("volume_total"))
-        self._overwrite_epoch(volume.select("*", epoch), VOLUME, ["epoch"])
-
-        receipts = staging.file_receipts(rows)
-        counted = staging.counted_files(receipts)
-        rejected = plan.rejected.select("id_lote", F.lit(False).alias("aceito"))
-        ledger = counted.join(rejected, "id_lote", "left").select(
-            "id_lote", "nom_arquivo", F.coalesce("aceito", F.lit(True)).alias("aceito"), epoch)
-        self._overwrite_epoch(ledger, LEDGER, ["epoch"])
+        self._overwrite_epoch(batch.select("*", epoch), RAW, ["id_lote", "epoch"])
+        raw = self.spark.read.schema(batch.select("*", epoch).schema).parquet(self.path(RAW))
+        touched = raw.where(F.col("epoch") == epoch_id).select("id_lote").distinct()
+        rows = raw.where(F.col("epoch") <= epoch_id).drop("epoch").join(touched, "id_lote", "left_semi")
+        plan = staging.plan_staging(rows, self.members, self.branches)
+        self._overwrite_epoch(plan.staged.select("*", epoch), STAGED, ["epoch", "mes"])
+        self._overwrite_epoch(touched.select("*", epoch), LEDGER, ["epoch"])
 
 
 def start_staging_stream(
@@ -106,17 +95,15 @@ def start_staging_stream(
 
 
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
-    """All rows staged by the stream so far."""
-    return spark.read.schema(_STAGED_SCHEMA).parquet(f"{root.rstrip('/')}/{STAGED}")
+    """All rows staged by the stream so far: of each batch, those of its latest epoch."""
+    root = root.rstrip("/")
+    latest = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{root}/{LEDGER}").groupBy("id_lote").agg(
+        F.max("epoch").alias("epoch"))
+    return spark.read.schema(_STAGED_SCHEMA).parquet(f"{root}/{STAGED}").join(latest, ["id_lote", "epoch"], "left_semi")
 
 
 def volume_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current count and total per cooperative and month: the sum of the epochs' partials.
-
-    A late row is staged in the epoch it arrives, and its partial adds to the
-    month it belongs to, however late.
-    """
-    partials = spark.read.schema(_VOLUME_SCHEMA).parquet(f"{root.rstrip('/')}/{VOLUME}")
-    return partials.groupBy("cod_cooperativa", "mes").agg(
-        F.sum("qtd_transacoes").alias("qtd_transacoes"),
-        F.sum("volume_total").cast("decimal(25,2)").alias("volume_total"))
+    """Current count and total per cooperative and month; late rows add to the month they belong to."""
+    return staged_table(spark, root).groupBy("cod_cooperativa", "mes").agg(
+        F.count(F.lit(1)).alias("qtd_transacoes"),
+        F.sum("vlr_transacao").cast("decimal(25,2)").alias("volume_total"))

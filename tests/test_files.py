@@ -2,6 +2,8 @@ import csv
 import io
 import os
 
+import pytest
+
 from tessera.plans import files
 from tessera.sources.delimited import read_delimited_lines, read_delimited_paths
 from tests.compare import assert_same, rows_of_spark
@@ -111,13 +113,12 @@ def test_read_paths_keeps_file_order_and_rejects_missing_or_surplus(spark, tmp_p
     df = read_delimited_paths(spark, [str(tmp_path / "b.csv")])
     ordered = [r["cod_cooperativa"] for r in df.orderBy("nom_arquivo", "pos_bloco", "pos_linha").collect()]
     assert ordered == ["7", "8", "9"]
-    (tmp_path / "s.csv").write_bytes("a;b\n1;2;3\n".encode("latin-1"))
-    try:
-        read_delimited_paths(spark, [str(tmp_path / "s.csv")])
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("surplus field not reported")
+    for name, line in (("s", "1;2;3"), ("t", "1;2;")):
+        (tmp_path / f"{name}.csv").write_text(f"a;b\n{line}\n1\n")
+        with pytest.raises(Exception, match="more fields than the header"):
+            read_delimited_paths(spark, [str(tmp_path / f"{name}.csv")]).collect()
+    (tmp_path / "short.csv").write_text("a;b\n1\n")
+    assert [(r["a"], r["b"]) for r in read_delimited_paths(spark, [str(tmp_path / "short.csv")]).collect()] == [("1", None)]
     try:
         read_delimited_paths(spark, [str(tmp_path / "absent.csv")]).count()
     except Exception as err:

@@ -1,23 +1,9 @@
 from pyspark.sql import functions as F
 
-from tessera.operators import assign_surrogate_keys, keep_latest, lookup, upsert
+from tessera.operators import assign_surrogate_keys, keep_latest, upsert
 from tests.compare import rows_of_spark
 
 
-def test_salted_lookup_equals_plain_join_with_a_hot_key(spark):
-    # Made-up rows: key "hot" holds most of the fact, some keys are NULL or unknown.
-    fact = spark.createDataFrame(
-        [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(3000)] + [(5000, None), (5001, "unknown")],
-        "id long, k string")
-    dim = spark.createDataFrame([("hot", 1), ("k0", 2), ("k1", 3), ("k3", 4)], "k string, sk int")
-    for how in ("inner", "left"):
-        plain = fact.join(dim, "k", how)
-        salted = lookup(fact, dim, ["k"], F.col("id"), how=how, max_broadcast_rows=0, buckets=8)
-        broadcast = lookup(fact, dim, ["k"], F.col("id"), how=how)
-        assert rows_of_spark(salted.select("k", "id", "sk")) == rows_of_spark(plain.select("k", "id", "sk"))
-        assert rows_of_spark(broadcast.select("k", "id", "sk")) == rows_of_spark(plain.select("k", "id", "sk"))
-
-
 def test_surrogate_keys_equal_a_global_row_number(spark):
     df = spark.createDataFrame([(f"c{i:04d}",) for i in reversed(range(500))], "name string")
     numbered = assign_surrogate_keys(df, ["name"], "sk", 101, partitions=7)

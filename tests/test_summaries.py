@@ -30,13 +30,16 @@ def test_approx_distinct_within_error(spark, sf001):
         assert sum(err <= 0.05 for err in errors) >= 0.95 * len(errors)
 
 
-def test_approx_distinct_is_estimated_for_large_groups(spark):
-    rows = [("0001", i % 5000, i) for i in range(20000)]
-    staged = spark.createDataFrame(rows, "cod_cooperativa string, num_cpf_cnpj long, num_plastico long") \
-        .withColumn("mes", F.lit("2025-01-01").cast("date"))
-    got = reports.build_distinct_members(staged, approximate=True, exact_below=1000).first()
-    assert abs(got["qtd_associados"] - 5000) <= 0.05 * 5000
-    assert abs(got["qtd_cartoes"] - 20000) <= 0.05 * 20000
+def test_approx_distinct_of_small_and_large_groups(spark):
+    sizes = {"0001": 1, "0002": 10, "0003": 1500, "0004": 100_000}
+    staged = spark.range(100_000).select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(n).alias("n")) for k, n in sizes.items()])).alias("g"),
+        "id",
+    ).select(F.col("g.k").alias("cod_cooperativa"), F.lit("2025-01-01").cast("date").alias("mes"),
+             (F.col("id") % F.col("g.n")).cast("string").alias("num_cpf_cnpj"), F.col("id").alias("num_plastico"))
+    for row in reports.build_distinct_members(staged, approximate=True).collect():
+        expected = sizes[row["cod_cooperativa"]]
+        assert abs(row["qtd_associados"] - expected) <= (0 if expected <= 10 else 0.03 * expected)
 
 
 def test_approx_quantiles_rank_within_one_percent(spark, sf001):
