@@ -115,13 +115,13 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         F.coalesce(out_of_bounds, F.lit(False)).alias("_fora_limite"),
     )
 
-    # One aggregation at (batch, member, cooperative, branch) grain feeds all
-    # three batch checks, so the cleaned rows are read once for the verdict.
+    # One stored aggregation at (batch, member, cooperative, branch) grain feeds
+    # all batch checks, so the feed is cleaned once for the verdict.
     refs = kept.groupBy("id_lote", "num_cpf_cnpj", "cod_cooperativa", "cod_agencia").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("_sem_cartao_conta").alias("n_sem_cartao_conta"),
         F.count_if("_fora_limite").alias("n_fora_limite"),
-    )
+    ).checkpoint(eager=True)
     per_batch = refs.groupBy("id_lote").agg(
         F.sum("n").alias("qtd_linhas"),
         F.sum("n_sem_cartao_conta").alias("qtd_sem_cartao_conta"),
