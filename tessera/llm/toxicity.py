@@ -18,6 +18,8 @@ TRAINING_ROWS = 30_000
 # Words that enter the models: the strongest signs of each label, beyond this many standard errors.
 WORDS_PER_LABEL = 2_000
 LEAST_EVIDENCE = 5.0
+# Letters in the beginning of a word.
+BEGINNING = 4
 FOLDS = 3
 THRESHOLD = 0.5
 
@@ -32,8 +34,13 @@ class Chain:
 
 
 def words_in(text: Column) -> Column:
-    """The distinct words of a text in lower case."""
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    """The distinct words of a text in lower case, and their beginnings, such as ``hate-`` for ``hateful``.
+
+    Beginnings stand for all forms of a word, most of which are too rare to be learned one by one.
+    """
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    longer = F.filter(words, lambda w: F.length(w) > BEGINNING)
+    return F.concat(words, F.array_distinct(F.transform(longer, lambda w: F.concat(F.left(w, F.lit(BEGINNING)), F.lit("-")))))
 
 
 def telling_words(rows: DataFrame, labels: Sequence[str]) -> list[str]:
