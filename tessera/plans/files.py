@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import null_token
-from tessera.operators import keep_smallest
-from tessera.plans.cleaning import clean_member_rows
-from tessera.session import configure
+from tessera.operators import assign_surrogate_keys, keep_smallest
+from tessera.plans import staging
+from tessera.plans.cleaning import build_clean_branches, build_clean_members, clean_member_rows
+from tessera.session import configure, new_work_dir
 from tessera.sources.delimited import (
     detect_delimiters,
+    infer_field_types,
     read_delimited_lines,
     read_delimited_paths,
     split_data_lines,
 )
 from tessera.sources.feeds import Feeds
+from tessera.sources.warehouse import Warehouse
+from tessera.tables import STG_TRANSACOES
 
-
+# A staged row's number holds its file's number above this many bits and its line below them.
+LINE_BITS = 36
 MEMBER_FIELDS = ["num_cpf_cnpj", "des_nome_associado", "dat_associacao", "cod_faixa_renda", "des_faixa_renda"]
 
 
@@ -27,8 +32,7 @@ def extract_feeds(spark: SparkSession, members: Sequence[str], branches: Sequenc
                   transactions: Sequence[str]) -> dict[str, DataFrame]:
     """Read the three delivered feeds from delimited files into frames of text.
 
-    Every path must exist. Each frame keeps the rows' source position, which
-    the cleaning uses as file order.
+    Every path must exist. Each frame keeps the rows' source position.
     """
     return {
         "members": read_delimited_paths(spark, members),
@@ -49,6 +53,18 @@ def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delimited_lines(Feeds(spark, data_dir).feed_file_lines)
 
 
+def infer_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of each delivered file, with its counts of values and missing values."""
+    configure(spark)
+    return infer_field_types(read_delimited_lines(Feeds(spark, data_dir).feed_file_lines))
+
+
+def _field(name: str) -> Column:
+    """A line's field under the header column ``name``; NULL where the header lacks it."""
+    place = F.nullif(F.array_position("colunas", name), F.lit(0)).cast("int")
+    return null_token(F.try_element_at("campos", place)).alias(name)
+
+
 def build_members_from_lines(lines: DataFrame) -> DataFrame:
     """The cleaned member register from the physical lines of delivered member files.
 
@@ -57,12 +73,8 @@ def build_members_from_lines(lines: DataFrame) -> DataFrame:
     """
     accepted, _ = split_data_lines(lines)
 
-    def field(name: str) -> Column:
-        place = F.nullif(F.array_position("colunas", name), F.lit(0)).cast("int")
-        return null_token(F.try_element_at("campos", place)).alias(name)
-
     rows = accepted.where(F.col("tipo_arquivo") == "members").select(
-        *[field(name) for name in MEMBER_FIELDS], F.struct("nom_arquivo", "num_linha").alias("num_linha"))
+        *[_field(name) for name in MEMBER_FIELDS], F.struct("nom_arquivo", "num_linha").alias("num_linha"))
     joined = F.col("dat_associacao")
     kept = keep_smallest(
         clean_member_rows(rows), ["num_cpf_cnpj"], [joined.isNull(), -F.unix_date(joined), F.col("num_linha")])
@@ -75,6 +87,43 @@ def members_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_members_from_lines(Feeds(spark, data_dir).feed_file_lines)
 
 
+def stage_transaction_lines(warehouse: Warehouse, lines: DataFrame, members: DataFrame,
+                            branches: DataFrame) -> DataFrame:
+    """Stage the physical lines of delivered transaction files, each file as one batch; all staged rows.
+
+    Files that the staging table holds are skipped. New ones get the numbers
+    after the stored ones, by name, so a row's id stays the same for good. The
+    fields are written once as a table, since staging reads them more than once.
+    """
+    spark = warehouse.spark
+    warehouse.create(STG_TRANSACOES)
+    stored = warehouse.read(STG_TRANSACOES.name)
+    last = stored.agg(F.max(F.shiftright("num_linha", LINE_BITS))).first()[0] or 0
+    new_lines = lines.join(stored.select(F.col("id_lote").alias("nom_arquivo")).distinct(), "nom_arquivo", "left_anti")
+    numbers = assign_surrogate_keys(new_lines.select("nom_arquivo").distinct(), ["nom_arquivo"], "_file", last + 1)
+    accepted, _ = split_data_lines(new_lines)
+    rows = accepted.where(F.col("tipo_arquivo") == "transactions").join(numbers, "nom_arquivo").select(
+        (F.shiftleft("_file", LINE_BITS) + F.col("num_linha")).alias("num_linha"),
+        F.col("nom_arquivo").alias("id_lote"), "nom_arquivo",
+        F.lit(None).cast("timestamp_ntz").alias("dat_recebimento"),
+        *[_field(name) for name in staging.FEED_VALUE_COLUMNS])
+    landed = new_work_dir(spark, "transaction-files")
+    rows.write.parquet(landed)
+    plan = staging.plan_staging(spark.read.schema(rows.schema).parquet(landed), members, branches)
+    return warehouse.append(STG_TRANSACOES.name, plan.staged)
+
+
+def stage_transaction_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Delivered transaction files from their bytes to staged rows, with each row's file and line."""
+    configure(spark)
+    feeds = Feeds(spark, data_dir)
+    staged = stage_transaction_lines(
+        warehouse or Warehouse.fresh(spark, "files"), feeds.feed_file_lines,
+        build_clean_members(feeds.member_feed), build_clean_branches(feeds.coop_branch_feed))
+    line = F.col("num_linha").bitwiseAND(F.lit((1 << LINE_BITS) - 1))
+    return staged.select(F.col("id_lote").alias("nom_arquivo"), line.alias("num_linha"), *staging.EXPORT_COLUMNS)
+
+
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files rejected whole, with the reason."""
     configure(spark)
@@ -83,10 +132,8 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DETECT_DELIMITER_SQL = """
-WITH l AS (SELECT DISTINCT ON (nom_arquivo, num_linha) nom_arquivo, num_linha, conteudo,
-                  octet_length(conteudo) - CASE WHEN hex(conteudo) LIKE '%0D' THEN 1 ELSE 0 END AS bytes
-           FROM feed_file_lines),
-h AS (SELECT nom_arquivo, regexp_replace(decode(conteudo), '\r$', '') AS h FROM l WHERE num_linha = 1),
+WITH l AS (SELECT nom_arquivo, num_linha, conteudo, octet_length(conteudo) AS bytes FROM feed_file_lines),
+h AS (SELECT nom_arquivo, decode(conteudo) AS h FROM l WHERE num_linha = 1),
 c AS (SELECT nom_arquivo, h,
              arg_max(sep, (n, -i)) AS best, max(n) AS n
       FROM (SELECT nom_arquivo, h, s.sep, s.i, length(h) - length(replace(h, s.sep, '')) AS n

@@ -22,7 +22,7 @@ from tessera.plans import cleaning
 from tessera.plans import sqltext as q
 from tessera.session import configure
 from tessera.sources.feeds import Feeds
-from tessera.sources.warehouse import Warehouse, replace_partitions
+from tessera.sources.warehouse import Warehouse
 from tessera.tables import (
     CONTROLE_LOTES,
     DIM_FAIXA_RENDA,
@@ -382,10 +382,11 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
                    branches: DataFrame, run_ts) -> DataFrame:
     """Stage every batch the load log does not mark finished; return the rows staged now.
 
-    The log (``controle_lotes``) is updated per batch: started before any row
-    is written, finished (or rejected) after. Rows a stopped run left for an
-    unfinished batch are replaced: only the month partitions holding such
-    rows or new rows are rewritten, each with its complete new content.
+    The log (``controle_lotes``) marks each batch started before any row is
+    written, and finished (or rejected) after. Stored files are never changed:
+    new rows are appended, and rows that a stopped run left of an unfinished
+    batch are first dropped by writing a new version of the table without them.
+    A run may therefore stop anywhere and be started again.
     """
     spark = warehouse.spark
     warehouse.create(STG_TRANSACOES)
@@ -401,54 +402,39 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
     )
     if todo.isEmpty():
         return spark.createDataFrame([], STG_TRANSACOES.schema).select(*STAGED_COLUMNS)
-
-    plan = plan_staging(card_txn_feed.join(todo.select("id_lote"), "id_lote", "left_semi"), members, branches)
+    ids = todo.select("id_lote")
     started = _log_rows(todo, STARTED, run_ts)
-    warehouse.write("controle_lotes", upsert(log, started, ["id_lote"], CONTROLE_LOTES.columns[1:]))
+    log = warehouse.write("controle_lotes", upsert(log, started, ["id_lote"], CONTROLE_LOTES.columns[1:]))
 
-    new_rows = plan.staged.join(todo.select("id_lote"), "id_lote", "left_semi")
     current = warehouse.read("stg_transacoes")
-    months = (
-        current.join(todo.select("id_lote"), "id_lote", "left_semi").select("mes")
-        .unionByName(new_rows.select("mes")).distinct()
-    )
-    kept = current.join(F.broadcast(months), "mes", "left_semi").join(todo.select("id_lote"), "id_lote", "left_anti")
-    content = kept.unionByName(new_rows.select(*kept.columns)).checkpoint(eager=True)
-    touched = {r[0] for r in months.collect()}
-    filled = {r[0] for r in content.select("mes").distinct().collect()}
-    if touched - filled:
-        # A month would be left empty; dynamic overwrite cannot empty a
-        # partition, so write the whole table as a new version instead.
-        untouched = current.join(F.broadcast(months), "mes", "left_anti")
-        warehouse.write("stg_transacoes", untouched.unionByName(content))
-    else:
-        replace_partitions(warehouse, "stg_transacoes", content)
+    if not current.join(ids, "id_lote", "left_semi").isEmpty():
+        warehouse.write("stg_transacoes", current.join(ids, "id_lote", "left_anti"))
+    plan = plan_staging(card_txn_feed.join(ids, "id_lote", "left_semi"), members, branches)
+    stored = warehouse.append("stg_transacoes", plan.staged)
 
     rejected = plan.rejected.select("id_lote")
-    finished = (
-        todo.join(rejected, "id_lote", "left_anti").transform(lambda d: _log_rows(d, FINISHED, run_ts))
-        .unionByName(todo.join(rejected, "id_lote", "left_semi").transform(lambda d: _log_rows(d, REJECTED, run_ts)))
-    )
-    log = warehouse.read("controle_lotes")
+    finished = _log_rows(todo.join(rejected, "id_lote", "left_anti"), FINISHED, run_ts).unionByName(
+        _log_rows(todo.join(rejected, "id_lote", "left_semi"), REJECTED, run_ts))
     warehouse.write("controle_lotes", upsert(log, finished, ["id_lote"], CONTROLE_LOTES.columns[1:]))
-    return warehouse.read("stg_transacoes").join(todo.select("id_lote"), "id_lote", "left_semi").select(
-        *STAGED_COLUMNS)
+    return stored.join(ids, "id_lote", "left_semi").select(*STAGED_COLUMNS)
 
 
 def export_staging_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
-                        table: str = "stg_transacoes") -> DataFrame:
+                        table: str = "stg_transacoes", connections: int = 8) -> DataFrame:
     """Copy the staged transactions into a database table in inserts of 500 rows.
 
     Without ``url`` the target is an in-memory Derby database private to this
-    JVM. Returns the target's rows read back after the export.
+    JVM. Returns the target's rows read back after the export. At most
+    ``connections`` tasks write, or read ranges of the transaction id, at a time.
     """
     from tessera.sources.jdbc import append_jdbc, private_database_url, read_jdbc, staging_column_types
 
     configure(spark)
     url = url or private_database_url()
     staged = staged_rows(Feeds(spark, data_dir)).select(*EXPORT_COLUMNS)
-    append_jdbc(staged, url, table, batch_size=500, column_types=staging_column_types(url))
-    return read_jdbc(spark, url, table).select(
+    append_jdbc(staged, url, table, batch_size=500, column_types=staging_column_types(url),
+               connections=connections)
+    return read_jdbc(spark, url, table, split_by="id_transacao", connections=connections).select(
         *[F.col(c) for c in EXPORT_COLUMNS]
     ).select(
         F.col("id_transacao").cast("bigint"), "num_cpf_cnpj", "cod_cooperativa",

@@ -177,8 +177,14 @@ def _target(warehouse: Warehouse, spec) -> DataFrame:
 
 
 def load_star(warehouse: Warehouse, feeds: Feeds, staged: DataFrame, run_ts: dt.datetime = RUN_TS,
-              calendar: tuple[dt.date, dt.date] = CALENDAR_2025) -> dict[str, DataFrame]:
-    """Load the five dimensions, then the fact; returns the stored tables."""
+              calendar: tuple[dt.date, dt.date] = CALENDAR_2025,
+              new_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Load the dimensions, then the fact; returns the stored tables.
+
+    ``new_rows`` are the staged rows that the star has not seen, by default all.
+    Cards read every staged row, since a late row need not be a card's latest.
+    """
+    new_rows = staged if new_rows is None else new_rows
     spark = warehouse.spark
     members = cleaning.build_clean_members(feeds.member_feed)
     bands = cleaning.build_income_bands(members)
@@ -201,9 +207,9 @@ def load_star(warehouse: Warehouse, feeds: Feeds, staged: DataFrame, run_ts: dt.
     stored["dim_modalidade"] = warehouse.write(
         "dim_modalidade", build_dim_modality(spark, _target(warehouse, DIM_MODALIDADE)))
     stored["dim_localidade"] = warehouse.write(
-        "dim_localidade", build_dim_city(_target(warehouse, DIM_LOCALIDADE), staged))
+        "dim_localidade", build_dim_city(_target(warehouse, DIM_LOCALIDADE), new_rows))
 
-    stored["fct_transacoes"] = load_fact(warehouse, staged, stored, run_ts, calendar)
+    stored["fct_transacoes"] = load_fact(warehouse, new_rows, stored, run_ts, calendar)
     return stored
 
 

@@ -33,16 +33,8 @@ LATIN_1 = "ISO-8859-1"
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """(nom_arquivo, num_linha, linha) with each line decoded from Latin-1.
-
-    Copies of a line (same file and line number) collapse to one, and a
-    carriage return left from Windows line ends is removed.
-    """
-    return (
-        lines.dropDuplicates(["nom_arquivo", "num_linha"])
-        .select("nom_arquivo", "num_linha",
-                F.regexp_replace(F.decode("conteudo", LATIN_1), "\r$", "").alias("linha"))
-    )
+    """(nom_arquivo, num_linha, linha) with each line decoded from Latin-1."""
+    return lines.select("nom_arquivo", "num_linha", F.decode("conteudo", LATIN_1).alias("linha"))
 
 
 def _occurrences(text: Column, sep: str) -> Column:
@@ -150,6 +142,24 @@ def read_delimited_lines(lines: DataFrame, files: Sequence[str] | None = None) -
         null_token(F.try_element_at("campos", F.col("pos") + 1)).alias("valor"))
 
 
+def infer_field_types(fields: DataFrame) -> DataFrame:
+    """The type that fits all values of each file's column, from rows of ``read_delimited_lines``.
+
+    ``bigint`` if every value is a whole number of 64 bits, else ``double`` if
+    every value is a number with a decimal point at most, else ``string``; NULL
+    for a column without values. Missing values and spaces around a value do not
+    matter, so codes such as '0532' count as numbers.
+    """
+    value = F.btrim("valor")
+    whole = F.when(value.isNotNull(), value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull())
+    number = value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
+    return fields.groupBy("nom_arquivo", "nom_coluna").agg(
+        F.when(F.bool_and(whole), "bigint").when(F.bool_and(number), "double")
+        .when(F.count("valor") > 0, "string").alias("tipo"),
+        F.count("valor").alias("qtd_valores"),
+        F.count_if(F.col("valor").isNull()).alias("qtd_ausentes"))
+
+
 def _require_files(lines: DataFrame, files: Sequence[str]) -> None:
     wanted = lines.sparkSession.createDataFrame([(f,) for f in files], "nom_arquivo string")
     missing = [r[0] for r in wanted.join(lines.select("nom_arquivo"), "nom_arquivo", "left_anti").distinct().collect()]

@@ -116,20 +116,3 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(missing)))) as pool:
             list(pool.map(self.create, missing))
         return [spec.name for spec in missing]
-
-
-def replace_partitions(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Overwrite, in the current version, exactly the partitions present in ``rows``.
-
-    ``rows`` must hold the complete new content of those partitions. It is
-    checkpointed first, so the overwrite never reads the files it replaces;
-    partitions absent from ``rows`` are left untouched.
-    """
-    spec = TABLES[table]
-    if not warehouse.exists(table):
-        warehouse.create(spec)
-    materialized = rows.select(*spec.columns).checkpoint(eager=True)
-    (
-        materialized.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*spec.partition_by).parquet(warehouse.current_path(table))
-    )

@@ -5,7 +5,13 @@ import os
 import pytest
 
 from tessera.plans import files
-from tessera.sources.delimited import read_delimited_lines, read_delimited_paths
+from tessera.sources.delimited import (
+    infer_field_types,
+    read_delimited_lines,
+    read_delimited_paths,
+    split_data_lines,
+)
+from tessera.sources.warehouse import Warehouse
 from tests.compare import assert_same, rows_of_spark
 
 NULLS = {"", "NA", "NaN", "null", "NULL", "N/A"}
@@ -15,7 +21,7 @@ def brute_force(rows):
     """Parse the physical lines with Python's csv module, file by file."""
     by_file = {}
     for name, num, content in rows:
-        by_file.setdefault(name, {})[num] = bytes(content).decode("latin-1").rstrip("\r")
+        by_file.setdefault(name, {})[num] = bytes(content).decode("latin-1")
     out = []
     for name, lines in by_file.items():
         header = lines.get(1)
@@ -49,16 +55,11 @@ def test_read_delimited_files_matches_brute_force(spark, sf001):
     assert got == expected
 
 
-def test_rejected_files_match_brute_force(spark, sf001):
-    lines = spark.read.parquet(os.path.join(sf001, "feed_file_lines.parquet"))
-    accepted = {r[0] for r in brute_force([(r[0], r[1], r[2]) for r in lines.collect()])}
-    names = {r[0] for r in lines.select("nom_arquivo").distinct().collect()}
-    got = {r[0] for r in files.rejected_files(spark, sf001).collect()}
-    headers_only = {n for n in names - accepted if n not in got}
-    for name in headers_only:
-        only = lines.where(lines.nom_arquivo == name)
-        assert brute_force([(r[0], r[1], r[2]) for r in only.collect()]) == []
-    assert got <= names - accepted
+def test_rejected_files_are_listed_with_their_first_surplus_line(spark):
+    # Made-up lines: file b has two lines with a field too many, one of them an empty field.
+    lines = _lines(spark, {"a.csv": "x;y\n1;2\n3", "b.csv": "x,y\n1,2\n1,2,\n1,2,3"})
+    _, rejected = split_data_lines(lines)
+    assert [(r.nom_arquivo, r.qtd_linhas, r.primeira_linha) for r in rejected.collect()] == [("b.csv", 2, 3)]
 
 
 def test_detect_delimiter_matches_duckdb_sql(spark, duck, sf001):
@@ -125,3 +126,32 @@ def test_read_paths_keeps_file_order_and_rejects_missing_or_surplus(spark, tmp_p
         assert "absent.csv" in str(err) or "PATH_NOT_FOUND" in str(err)
     else:
         raise AssertionError("missing file not reported")
+
+
+def test_types_of_columns_ignore_missing_values_and_order(spark):
+    # Made-up file: a code, a number with a decimal point, a comma decimal, a number beyond 64 bits, a column without values.
+    lines = _lines(spark, {"a.csv": "a;b;c;d;e\n0532;NA;1,5;1;NA\nNA; 2.5 ;3;99999999999999999999;\n+7;-4\n"})
+    got = {r.nom_coluna: (r.tipo, r.qtd_valores, r.qtd_ausentes)
+           for r in infer_field_types(read_delimited_lines(lines)).collect()}
+    assert got == {"a": ("bigint", 2, 1), "b": ("double", 2, 1), "c": ("string", 2, 1), "d": ("double", 2, 1),
+                   "e": (None, 0, 3)}
+
+
+def test_transaction_files_from_bytes_to_staged_rows(spark):
+    # Made-up deliveries: good.csv has two equal purchases, a row without member and no city column;
+    # bad.csv names an unknown branch and is rejected whole.
+    good = "dat_transacao;vlr_transacao;num_cpf_cnpj;cod_cooperativa;cod_agencia;cod_conta;num_plastico;nom_modalidade"
+    row = "5/3/2025 10:00:00;1.234,56;m1;532;4.0;77;5100000000000001;Crédito"
+    bad = "num_cpf_cnpj,cod_cooperativa,cod_agencia,cod_conta,num_plastico,dat_transacao"
+    lines = _lines(spark, {
+        "good.csv": "\n".join([good, row, row, row.replace("m1", "NA")]),
+        "bad.csv": f"{bad}\nm1,532,4,77,5100000000000001,05/03/2025\nm1,532,9,77,5100000000000001,05/03/2025"})
+    members = spark.createDataFrame([("m1",)], "num_cpf_cnpj string")
+    branches = spark.createDataFrame([("0532", 4)], "cod_cooperativa string, cod_agencia smallint")
+    warehouse = Warehouse.fresh(spark, "files")
+    for new in (lines.where("nom_arquivo = 'good.csv'"), lines, lines):
+        staged = files.stage_transaction_lines(warehouse, new, members, branches).collect()
+        assert sorted((r.id_lote, r.num_linha % 2**files.LINE_BITS) for r in staged) == [("good.csv", 2), ("good.csv", 3)]
+        assert {(r.cod_cooperativa, r.cod_agencia, r.cod_conta, str(r.vlr_transacao), str(r.dat_transacao),
+                 r.nom_modalidade, r.nom_cidade_estabelecimento) for r in staged} == {
+            ("0532", 4, 77, "1234.56", "2025-03-05 10:00:00", "CREDITO", None)}
