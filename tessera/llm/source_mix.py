@@ -41,11 +41,18 @@ def share_budget(nodes: DataFrame, parents: Sequence[str]) -> DataFrame:
 
 
 def _weight(level: str, weights: Mapping[str, float]) -> Column:
-    """The target weight of a node; one that is not named weighs its own tokens."""
+    """The weight set for a level's value; null if none is."""
     if not weights:
-        return F.col("tokens")
+        return F.lit(None).cast("double")
     named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-    return F.coalesce(named[F.col(level)].cast("double"), F.lit(0.0))
+    return named[F.col(level)].cast("double")
+
+
+def _or_token_share(weight: Column, parents: Sequence[str]) -> Column:
+    """The weight, or where it is null one that gives the node its share of its siblings' tokens."""
+    siblings = Window.partitionBy(*parents)
+    named_tokens = F.sum(F.when(weight.isNotNull(), F.col("tokens"))).over(siblings)
+    return F.coalesce(weight, F.col("tokens") * F.coalesce(F.sum(weight).over(siblings) / named_tokens, F.lit(1.0)))
 
 
 def plan_leaves(sized: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
@@ -53,7 +60,7 @@ def plan_leaves(sized: DataFrame, levels: Sequence[str], weights: Mapping[str, M
     """The tokens ``given`` to each leaf of the tree, from its own ``tokens`` and the weights above it."""
     leaves = sized.groupBy(*levels).agg(F.sum("tokens").cast("double").alias("tokens")).where("tokens > 0")
     for level in levels:
-        leaves = leaves.where(_weight(level, weights.get(level, {})) > 0)
+        leaves = leaves.where(F.coalesce(_weight(level, weights.get(level, {})), F.lit(1.0)) > 0)
     leaves = stored(leaves)
     total = leaves.agg(F.sum("tokens")).first()[0] or 0.0
     plan = None
@@ -61,7 +68,8 @@ def plan_leaves(sized: DataFrame, levels: Sequence[str], weights: Mapping[str, M
     for level in levels:
         nodes = leaves.groupBy(*above, level).agg(F.sum("tokens").alias("tokens"))
         nodes = nodes.withColumns({
-            "room": F.col("tokens") * max_epochs, "weight": _weight(level, weights.get(level, {})), "node": F.col(level)})
+            "room": F.col("tokens") * max_epochs, "node": F.col(level),
+            "weight": _or_token_share(_weight(level, weights.get(level, {})), above)})
         if plan is None:
             nodes = nodes.withColumn("budget", F.lit(total * budget_share))
         else:
@@ -83,9 +91,9 @@ def mix_sources(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "sou
     a prefix of the next one, in an order seeded by ``seed`` and the epoch.
 
     Returns the chosen rows of ``docs`` once per epoch, with ``epoch`` from 1. A
-    value without weight in a level that names weights is left out, as are leaves
-    without tokens; null values of a level are a node named "". Rows with the
-    same id are taken together.
+    value that ``weights`` does not name keeps its share of its siblings' tokens;
+    only values set to 0 and leaves without tokens are left out. Null values of a
+    level are a node named "". Rows with the same id are taken together.
     """
     weights = weights or {}
     names = {level: f"_{level}" for level in levels}
