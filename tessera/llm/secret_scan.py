@@ -14,23 +14,36 @@ FORMATS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 }
 KINDS = [*FORMATS, "entropy"]
-# Candidate strings of the entropy scan, its window, and the entropy in bits per
-# character that a window must reach, by the class of the candidate's characters.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Candidate strings of the entropy scan, its window, and the entropy in bits per character that a
+# window must reach, by the class of the candidate's characters: 99% of random strings do.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 CLASSES = [
-    ("digits", r"^[0-9_=-]+$", 3.1),
-    ("hex", r"^[0-9a-fA-F-]+$", 3.0),
-    ("letters and digits", r"^[A-Za-z0-9]+$", 3.5),
-    ("base64", r"", 3.7),
+    ("digits", r"^[0-9_=-]+$", 2.5),
+    ("hex", r"^[0-9a-fA-F-]+$", 2.88),
+    ("letters", r"^[A-Za-z]+$", 3.2),
+    ("letters and digits", r"^[A-Za-z0-9]+$", 3.4),
+    ("base64", r"", 3.6),
 ]
-# Harmless strings that look random: placeholders, UUIDs, alphabets, paths and slugs of plain words.
+# Harmless strings that look random: placeholders, UUIDs, alphabets, dates, paths and slugs of plain words.
 ALLOWED = (
-    r"(?i)example|placeholder|changeme|your[_-]?(key|token|secret)|x{6,}"
+    r"(?i:example|placeholder|changeme|your[_-]?(key|token|secret)|x{6,}"
     r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-    r"|abcdefghij|0123456789"
-    r"|^[0-9]{4}[-_/][0-9]{2}[-_/][0-9]{2}|^/?([a-z]+[0-9]{0,4}[/_=-]+)+[a-z]*[0-9]{0,4}$"
+    r"|abcdefghij|0123456789)"
+    r"|^[0-9]{4}[-_/][0-9]{2}[-_/][0-9]{2}"
+    r"|^[/_=-]*+(?:(?:[A-Z]++|(?:[A-Z]?[a-z]{2,}+)++|[A-Za-z])[0-9]{0,4}+[/_=-]++)++"
+    r"(?:[A-Z]++|(?:[A-Z]?[a-z]{2,}+)++|[A-Za-z])?[0-9]{0,4}$"
 )
+# Long words have as much entropy as random letters. What tells them apart are pairs of letters that
+# words hardly ever have: random letters have three of them close together.
+WORDS = r"^[/_=-]*+(?:[A-Za-z]++[0-9]{0,4}+(?:[/_=-]++|$))++$"
+RARE_PAIR = (
+    r"(?=[a-z]{2})(?![aeiouy]|.[aeiouy]|b[blrst]|c[chklrst]|d[dghlmnrstvw]"
+    r"|f[bfghklmnprstvwz]|g[ghlnrst]|h[bfghklmnprstvwz]|k[klnrst]|l[bcdfghklmnpstvz]|m[bflmnpst]"
+    r"|n[bcdfghjklmnpqrstvwz]|p[fhlprst]|r[bcdfghklmnpqrstvwz]"
+    r"|s[bcdfghklmnpqrstvwz]|t[bcfghklmnprstvwz]|w[hlnrs]|x[cpt]|z[twz])[a-z]"
+)
+RANDOM_LETTERS = rf"(?i)(?:{RARE_PAIR}[a-z/_=-]{{0,12}}?){{2}}{RARE_PAIR}"
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -66,17 +79,18 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
     The window slides by one character: the counts of the entering and of the
     leaving character change by one, and only their terms c log2 c of the
-    running sum are replaced. A shorter text is one window.
+    running sum are replaced. A shorter text is one window. What all steps read
+    is passed along, as Spark would work it out anew in each of them.
     """
     chars = F.split(text, "")
     alphabet = F.array_distinct(chars)
     codes = F.transform(chars, lambda c: F.array_position(alphabet, c).cast("int"))
-    width = F.least(F.length(text), F.lit(window))
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
     def slide(seen: Column, i: Column) -> Column:
+        codes, width = seen["codes"], seen["width"]
         entering = F.element_at(codes, i)
         leaving = F.when(i > width, F.element_at(codes, F.greatest(i - width, F.lit(1)))).otherwise(0)
         more = F.element_at(seen["counts"], entering)
@@ -87,19 +101,22 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
         counts = F.transform(seen["counts"], lambda c, k: (
             c + F.when(k + 1 == entering, 1).otherwise(0) - F.when(k + 1 == leaving, 1).otherwise(0)))
         entropy = F.when(i >= width, F.log2(width) - total / width).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(seen["best"], entropy).alias("best"))
+        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(seen["best"], entropy).alias("best"),
+                        codes.alias("codes"), width.alias("width"))
 
     start = F.struct(
-        F.transform(alphabet, lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+        F.transform(alphabet, lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"),
+        codes.alias("codes"), F.least(F.length(text), F.lit(window)).alias("width"))
     return F.when(F.length(text) > 0, F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide)["best"])
 
 
 def looks_random(text: Column) -> Column:
-    """Whether a candidate reaches its character class's entropy and is not allow-listed."""
+    """Whether a candidate reaches its character class's entropy and is neither allow-listed nor made of words."""
     needed = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
         needed = F.lit(bits) if not pattern else F.when(text.rlike(pattern), bits).otherwise(needed)
-    return ~text.rlike(ALLOWED) & (window_entropy(text) >= needed)
+    words = text.rlike(WORDS) & ~text.rlike(RANDOM_LETTERS)
+    return ~text.rlike(ALLOWED) & ~words & (window_entropy(text) >= needed)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
