@@ -48,11 +48,9 @@ def cross_polytope_codes(units: np.ndarray, tables: int, hashes: int, seed: int)
     Hadamard transforms, and takes the nearest corner of the cross-polytope: the
     largest coordinate and its sign. A table's bucket joins ``hashes`` of them.
     The first probe is that bucket; the others replace one hash each by its
-    second nearest corner.
+    second nearest corner. Buckets beyond what an int can number share numbers.
     """
     size = 1 << max(1, (units.shape[1] - 1).bit_length())
-    if (2 * size) ** hashes > 2**31:
-        raise ValueError(f"{hashes} hashes of {size} dimensions make more buckets than an int can number")
     padded = np.zeros((len(units), size))
     padded[:, : units.shape[1]] = units
     random = np.random.default_rng(seed)
@@ -89,6 +87,12 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
+def by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the vectors of each length."""
+    for length in np.unique(lengths):
+        yield np.flatnonzero(lengths == length)
+
+
 def links_in_cell(units: np.ndarray, copies: np.ndarray, codes: np.ndarray, table: int, code: int,
                   apart: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector that no earlier bucket counts, and the first vector each is connected to here.
@@ -126,23 +130,23 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     Returns ``id``, ``n_links`` (other rows linked directly, equal vectors
     included) and ``component_id``, the smallest id reachable. Pairs are looked
     for in the buckets of cross-polytope hashes and verified in double precision.
-    Vectors that are null, zero, hold a null or non-finite component, or are
-    shorter than the longest one link with nothing. Equal vectors are one row
+    Vectors of different lengths are not compared, and those that are null, zero
+    or hold a null or non-finite component link with nothing. Equal vectors are one row
     from the start, and a bucket's links are counted and joined where they are
     found, so no group is ever written out as pairs. Rows without an id are left
     out.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("embedding")).dropna(subset=["id"])
     good = rows.where(usable(F.col("embedding")))
-    length = good.agg(F.max(F.size("embedding"))).first()[0] or 0
-    good = good.where(F.size("embedding") == length)
     distinct = stored(good.groupBy("embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_vectors(_vectors(pa.chunked_array([batch.column("embedding")])))
-            codes = cross_polytope_codes(units, tables, hashes, seed).reshape(len(units), -1)
-            flat = pa.ListArray.from_arrays(np.arange(len(units) + 1, dtype=np.int32) * codes.shape[1], codes.ravel())
+            vectors, codes = batch.column("embedding"), np.zeros((len(batch), tables * (hashes + 1)), np.int32)
+            for same in by_length(vectors.value_lengths().to_numpy()):
+                units = unit_vectors(_vectors(pa.chunked_array([vectors.take(pa.array(same))])))
+                codes[same] = cross_polytope_codes(units, tables, hashes, seed).reshape(len(same), -1)
+            flat = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * codes.shape[1], codes.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, flat], [*batch.schema.names, "codes"])
 
     kind = dict(distinct.dtypes)["embedding"]
@@ -157,23 +161,26 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
         for some in whole_cells(batches, "cell", BATCH_ROWS):
             ids, copies, part, table, code, low, high, cell = (some.column(c).to_numpy() for c in (
                 "id", "copies", "part", "table", "code", "low", "high", "cell"))
-            units = unit_vectors(_vectors(some.column("embedding")))
+            vectors = some.column("embedding").combine_chunks()
+            lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+            starts = np.append(0, np.cumsum(lengths, dtype=np.int64))
             codes = _vectors(some.column("codes")).reshape(len(ids), tables, hashes + 1)
-            ends = np.append(np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell))
+            ends = np.append(np.flatnonzero((cell[1:] != cell[:-1]) | (lengths[1:] != lengths[:-1])) + 1, len(cell))
             links, joined = np.zeros(len(ids), np.int64), ids.copy()
             for first, end in zip(np.append(0, ends[:-1]), ends):
                 if end - first > 1:
                     own = slice(first, end)
                     apart = np.arange(end - first) if low[first] == high[first] else part[own]
+                    units = unit_vectors(values[starts[first]: starts[end]].reshape(end - first, -1))
                     links[own], root = links_in_cell(
-                        units[own], copies[own], codes[own], table[first], code[first], apart, least_cosine)
+                        units, copies[own], codes[own], table[first], code[first], apart, least_cosine)
                     joined[own] = ids[own][root]
             found = (links > 0) | (joined != ids)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[found]), pa.array(joined[found]), pa.array(links[found])], ["id", "joined", "links"])
 
-    found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "id long, joined long, links long")
-    found = stored(found)
+    sorted_cells = cells.repartition("cell").sortWithinPartitions("cell", F.size("embedding"))
+    found = stored(sorted_cells.mapInArrow(compare, "id long, joined long, links long"))
     parts = connected_components(found.select("id", "joined")).withColumnRenamed("node", "id")
     totals = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(parts, "id", "left")
     totals = written(totals.select(

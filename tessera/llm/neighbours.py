@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.embedding_dedup import usable
+from tessera.llm.embedding_dedup import by_length, usable
 from tessera.llm.groups import stored
 
 BRANCHES = 8
@@ -124,51 +125,69 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the inner
     product in double precision; ties go to the smaller id, and fewer rows than
     ``k`` give all of them. ``recall`` is the share of true neighbours that the
-    number of visited leaves is calibrated to. Null, zero and non-finite vectors,
-    those shorter than the longest, and rows without an id take no part.
+    number of visited leaves is calibrated to. Vectors are compared with those of
+    the same length, in a tree for each length. Null, zero and non-finite vectors
+    and rows without an id take no part.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("embedding"),
                           is_query.alias("asks")).where(F.col("id").isNotNull() & usable(F.col("embedding")))
-    length = rows.agg(F.max(F.size("embedding"))).first()[0]
-    if length is None:
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
-    rows = rows.where(F.size("embedding") == length)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("embedding").toPandas()
-    sample = _matrix(sample["embedding"])
-    tree = grow_tree(sample, max(BRANCHES, len(sample) // leaves))
-    tree.visits = calibrate(tree, sample, k, recall)
-    shared = spark.sparkContext.broadcast(tree)
+    trees = {}
+    for same in by_length(sample.map(len).to_numpy()):
+        some = _matrix(sample.iloc[same])
+        tree = trees[some.shape[1]] = grow_tree(some, max(BRANCHES, len(some) // leaves))
+        tree.visits = calibrate(tree, some, k, recall)
+    shared = spark.sparkContext.broadcast(trees)
+
+    def in_trees(vectors: pd.Series, find: Callable[[Tree, np.ndarray], Sequence]) -> pd.Series:
+        """What ``find`` gives for the vectors of each length; a length outside the sample is a single leaf."""
+        found = np.empty(len(vectors), object)
+        for same in by_length(vectors.map(len).to_numpy()):
+            matrix = _matrix(vectors.iloc[same])
+            tree = shared.value.get(matrix.shape[1]) or Tree(np.zeros((1, matrix.shape[1])), [[]], np.zeros(1, int))
+            for place, value in zip(same, find(tree, matrix)):
+                found[place] = value
+        return pd.Series(found)
 
     @F.pandas_udf("int")
     def leaf_of(vector: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.leaves_of(_matrix(vector)))
+        return in_trees(vector, Tree.leaves_of).astype("int32")
 
     @F.pandas_udf("array<int>")
     def leaves_for(vector: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.best_leaves(_matrix(vector)))
+        return in_trees(vector, Tree.best_leaves)
+
+    def numbered(leaf: Column) -> Column:
+        """A leaf's number among those of all lengths."""
+        return F.shiftleft(F.size("embedding").cast("long"), 32) + leaf
 
     # Only the k + 1 smallest ids of equal vectors can be among anyone's k nearest.
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
     distinct = rows.withColumn("_n", first).where(F.col("_n") <= k + 1).groupBy("embedding").agg(
         F.sort_array(F.collect_list("id")).alias("ids"))
-    indexed = stored(distinct.withColumn("leaf", leaf_of("embedding")))
+    indexed = stored(distinct.withColumn("leaf", numbered(leaf_of("embedding"))))
     asked = stored(rows.where("asks").select(F.col("id").alias("query_id"), "embedding", F.explode(
-        leaves_for("embedding")).alias("leaf")))
-    sizes = {r[0]: -(-r[1] // CELL_ROWS) for r in indexed.groupBy("leaf").count().collect()}
-    crowds = {r[0]: -(-r[1] // CELL_QUERIES) for r in asked.groupBy("leaf").count().collect()}
+        leaves_for("embedding")).alias("leaf")).withColumn("leaf", numbered(F.col("leaf"))))
+
+    def parts(df: DataFrame, limit: int) -> Column:
+        """How many parts of at most about ``limit`` rows each leaf has."""
+        large = df.groupBy("leaf").count().where(F.col("count") > limit).collect()
+        counts = F.create_map(*[F.lit(x) for r in large for x in (r[0], -(-r[1] // limit))]) if large else None
+        return F.lit(1) if counts is None else F.coalesce(counts[F.col("leaf")], F.lit(1))
+
+    sizes, crowds = parts(indexed, CELL_ROWS), parts(asked, CELL_QUERIES)
 
-    def dealt(df: DataFrame, key: str, own: dict[int, int], other: dict[int, int], names: tuple[str, str]) -> DataFrame:
+    def dealt(df: DataFrame, key: str, own: Column, other: Column, names: tuple[str, str]) -> DataFrame:
         """Deal a leaf's rows to its parts, and repeat them for every part of the other side."""
-        parts, copies = (
-            F.create_map(*[F.lit(x) for leaf in range(int(tree.leaf.max()) + 1) for x in (leaf, n.get(leaf, 1))])[
-                F.col("leaf")] for n in (own, other))
-        return df.withColumn(names[0], F.pmod(F.xxhash64(key), parts).cast("int")).withColumn(
-            names[1], F.explode(F.sequence(F.lit(0), copies - 1)))
+        return df.withColumn(names[0], F.pmod(F.xxhash64(key), own).cast("int")).withColumn(
+            names[1], F.explode(F.sequence(F.lit(0), other - 1)))
 
     def score(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if found.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+            return pd.DataFrame({"query_id": [], "ids": np.array([], object), "score": []})
         found = found.assign(least=found["ids"].str[0]).sort_values("least")  # ties in order of id
         matrix, ids, best = _matrix(found["embedding"]).T, found["ids"].to_numpy(), []
         for at in range(0, len(queries), QUERIES_AT_ONCE):

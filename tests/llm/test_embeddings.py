@@ -50,3 +50,16 @@ def test_neighbours_are_found_with_high_recall(table, vectors):
         hits += len(set(own.id) & set(np.argsort(-scores, kind="stable")[:10]))
     assert hits >= 0.9 * 300 and set(found.query_id) == set(range(0, 600, 20))
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_other_lengths_do_not_hide_the_usual_ones(spark):
+    # One overlong row and two short ones among the usual vectors, each of which has a copy.
+    random = np.random.default_rng(6)
+    usual = [random.normal(size=8).tolist() for _ in range(30)] * 2
+    rows = list(enumerate([*usual, [1.0] * 40_000, [1.0, 2.0], [2.0, 4.0]]))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    links = {r.id: (r.n_links, r.component_id) for r in embedding_dedup.embedding_components(df, least_cosine=0.99).collect()}
+    assert links == {**{i: (1, i % 30) for i in range(60)}, 60: (0, 60), 61: (1, 61), 62: (1, 61)}
+    found = neighbours.nearest_neighbours(df, F.lit(True), k=1).toPandas()
+    assert sorted(found.query_id) == [*range(60), 61, 62]
+    assert dict(zip(found.query_id, found.id))[61] == 62 and found[found.query_id < 60].id.max() < 60
