@@ -27,6 +27,8 @@ NOISE = 16
 MAY_DIFFER = 0.1
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
+# Characters of a word that are compressed; no word of a licence is longer.
+WORD_CHARS = 40
 
 
 @dataclass
@@ -37,17 +39,22 @@ class Template:
     own_saving: int
 
 
+def _joined(words: list[str]) -> bytes:
+    return " ".join(w[:WORD_CHARS] for w in words).encode("utf-8", "replace")
+
+
 @lru_cache(maxsize=1)
 def _templates() -> tuple[zstandard.ZstdCompressor, list[Template]]:
     plain = zstandard.ZstdCompressor(level=LEVEL)
     found = []
     for name, text in TEMPLATES:
-        data = " ".join(text.lower().split()).encode()
+        words = WORD.findall(text.lower())
+        data = _joined(words)
         content = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         content.precompute_compress(level=LEVEL)
         compressor = zstandard.ZstdCompressor(dict_data=content)
         own = len(plain.compress(data)) - len(compressor.compress(data))
-        found.append(Template(name, WORD.findall(data.decode()), compressor, own))
+        found.append(Template(name, words, compressor, own))
     return plain, found
 
 
@@ -94,27 +101,35 @@ def wording(template: list[str], words: list[str]) -> Iterator[tuple[int, int, l
 def licenses_in(text: str) -> list[tuple[str, int, int, int, list[str], list[str]]]:
     """Notices of a text: licence, start, end, bytes saved, words missing and words added.
 
-    Each block is compressed alone and with every template as a raw dictionary.
-    Templates that save enough are tried by falling saving; the exact wording
-    decides, and a notice inside a longer one is not repeated.
+    The words of each block are compressed alone and with every template as a raw
+    dictionary, in windows that overlap by the longest notice, so each notice lies
+    in one and a block of any length is measured like a short one. Templates that
+    save enough in a window are tried; the exact wording decides. Where notices
+    overlap, the one with the most words in common counts.
     """
     plain, templates = _templates()
+    overlap = max(len(t.words) + int(len(t.words) * MAY_DIFFER) for t in templates)
     found = []
     for start, end in candidate_blocks(text):
-        block = text[start:end]
-        data = " ".join(block.lower().split()).encode("utf-8", "replace")
-        alone = len(plain.compress(data))
-        savings = [(alone - len(t.compressor.compress(data)), -n) for n, t in enumerate(templates)]
-        spans = [m.span() for m in WORD.finditer(block)]
-        words = [block[a:b].lower() for a, b in spans]
-        for saving, n in sorted(savings, reverse=True):
-            template = templates[-n]
-            if saving < LEAST_SAVING * template.own_saving - NOISE:
+        spans = [m.span() for m in WORD.finditer(text, start, end)]
+        words = [text[a:b].lower() for a, b in spans]
+        windows = range(0, max(1, len(words) - overlap), overlap)
+        parts = [_joined(words[at: at + 2 * overlap]) for at in windows]
+        alone = [len(plain.compress(part)) for part in parts]
+        notices = []
+        for template in templates:
+            savings = [size - len(template.compressor.compress(part)) for size, part in zip(alone, parts)]
+            if max(savings) < LEAST_SAVING * template.own_saving - NOISE:
                 continue
             for first, last, missing, added in wording(template.words, words):
-                at = (start + spans[first][0], start + spans[last - 1][1])
-                if all(at[1] <= other[1] or other[2] <= at[0] for other in found):
-                    found.append((template.license, *at, saving, missing, added))
+                saving = max(s for at, s in zip(windows, savings) if at <= first and last <= at + 2 * overlap)
+                common = len(template.words) - 2 * len(missing) - len(added)
+                notices.append((common, saving, template.license, first, last, missing, added))
+        kept: list[tuple[int, int]] = []
+        for _, saving, name, first, last, missing, added in sorted(notices, key=lambda n: n[:2], reverse=True):
+            if all(last <= other[0] or other[1] <= first for other in kept):
+                kept.append((first, last))
+                found.append((name, spans[first][0], spans[last - 1][1], saving, missing, added))
     return sorted(found, key=lambda notice: notice[1])
 
 
@@ -122,7 +137,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per licence notice of a document, with its place in code points.
 
     ``saving`` is how many bytes the licence's wording takes off the compressed
-    block; ``missing`` and ``added`` are the words in which the notice differs.
+    words around it; ``missing`` and ``added`` are the words in which the notice differs.
     Null and empty texts, and texts without a notice, have no rows; repeated rows
     repeat theirs.
     """
