@@ -13,10 +13,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.license_texts import TEMPLATES
+from tessera.llm.license_texts import ENDINGS, TEMPLATES
 
-# Every template holds at least one of these; a candidate block is the text around them.
-SIGNS = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut"
+# Every template holds these from its start to its end; a candidate block is the text around them.
+SIGNS = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|liab|damage"
 AROUND = 300
 LEVEL = 3
 # A template is a winner if it saves at least this share of what it saves on its own wording.
@@ -37,6 +37,7 @@ class Template:
     words: list[str]
     compressor: zstandard.ZstdCompressor
     own_saving: int
+    ending: list[str]  # words that the licence goes on with; a notice without them misses them
 
 
 def _joined(words: list[str]) -> bytes:
@@ -47,14 +48,14 @@ def _joined(words: list[str]) -> bytes:
 def _templates() -> tuple[zstandard.ZstdCompressor, list[Template]]:
     plain = zstandard.ZstdCompressor(level=LEVEL)
     found = []
-    for name, text in TEMPLATES:
+    for name, text, ending in [*((name, text, "") for name, text in TEMPLATES), *ENDINGS]:
         words = WORD.findall(text.lower())
         data = _joined(words)
         content = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         content.precompute_compress(level=LEVEL)
         compressor = zstandard.ZstdCompressor(dict_data=content)
         own = len(plain.compress(data)) - len(compressor.compress(data))
-        found.append(Template(name, words, compressor, own))
+        found.append(Template(name, words, compressor, own, WORD.findall(ending.lower())))
     return plain, found
 
 
@@ -124,7 +125,7 @@ def licenses_in(text: str) -> list[tuple[str, int, int, int, list[str], list[str
             for first, last, missing, added in wording(template.words, words):
                 saving = max(s for at, s in zip(windows, savings) if at <= first and last <= at + 2 * overlap)
                 common = len(template.words) - 2 * len(missing) - len(added)
-                notices.append((common, saving, template.license, first, last, missing, added))
+                notices.append((common, saving, template.license, first, last, missing + template.ending, added))
         kept: list[tuple[int, int]] = []
         for _, saving, name, first, last, missing, added in sorted(notices, key=lambda n: n[:2], reverse=True):
             if all(last <= other[0] or other[1] <= first for other in kept):

@@ -14,20 +14,37 @@ THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABI
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
 THE SOFTWARE."""
 
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE
 SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
 
+_ISC_LIABILITY = """ IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
 with the distribution."""
 
-_BSD_3 = _BSD_2 + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+_BSD_NAMES = """ {}. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_3 = _BSD_2 + _BSD_NAMES.format(3)
+
+_BSD_4 = _BSD_2 + """ 3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the organization.""" + _BSD_NAMES.format(4)
+
+_BSD_DISCLAIMER = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
@@ -47,14 +64,20 @@ _CC_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "A
              "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
              "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
+# Licences whose ending some notices leave out or reword: (identifier, wording before it, ending)
+ENDINGS: list[tuple[str, str, str]] = [
+    ("ISC", _ISC_GRANT, _ISC_LIABILITY),
+    ("BSD-2-Clause", _BSD_2, _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_3, _BSD_DISCLAIMER),
+    ("BSD-4-Clause", _BSD_4, _BSD_DISCLAIMER),
+]
+
 # (identifier, wording)
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", _MIT),
     ("MIT", "under the MIT License"),
-    ("ISC", _ISC),
     ("ISC", "under the ISC License"),
-    ("BSD-2-Clause", _BSD_2),
-    ("BSD-3-Clause", _BSD_3),
+    *[(name, beginning + ending) for name, beginning, ending in ENDINGS],
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "under the Apache License, Version 2.0"),
     ("GPL-2.0", _GPL.format(2)),
