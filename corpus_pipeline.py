@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 from tessera.llm import jobs, language_id, packing, secret_scan, simhash, source_mix
 from tessera.llm.groups import written
 
-# A document stays if one language holds at least this share of its words.
-LEAST_LANGUAGE_SHARE = 0.4
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set each document's language to the predicted one; texts in none are left out."""
+    """Set each document's language to the one with the largest share; only texts in none are left out."""
     models = language_id.learn_languages(docs)
     found = language_id.identify_languages(docs, models)
-    clear = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return found.where(clear).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

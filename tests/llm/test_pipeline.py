@@ -14,3 +14,13 @@ def test_every_stage_works_on_odd_documents(spark, data_dir):
     assert corpus_pipeline.STAGES[-1][1](spark, rows, data_dir).count() >= rows.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_texts_in_several_languages_stay(spark, data_dir):
+    # A made-up notice: the same length of text in each of four languages.
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    parts = {r.lang: r.text[:600] for r in docs.where("n_chars > 1500").collect()}
+    assert len(parts) == 4
+    notice = spark.createDataFrame([(90_001, " ".join(parts.values()), None, "s", 2400)], docs.schema)
+    kept = corpus_pipeline.identify_language(spark, docs.union(notice), data_dir)
+    assert kept.where("doc_id = 90001").count() == 1
