@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    collocations,
     embedding_dedup,
     language_id,
     license_scan,
     neighbours,
     packing,
+    periodic_runs,
+    repeated_passages,
     secret_scan,
     sharding,
     simhash,
@@ -129,3 +132,29 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic"))
     chain = toxicity.fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
     return toxicity.score_chain(docs, chain).select("doc_id", "p_low_quality", "p_toxic", "toxic")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words left after removing passages of 20 words that occur earlier, as counts and a checksum."""
+    left = repeated_passages.drop_repeated_passages(_read(spark, data_dir, "documents").select("doc_id", "text"), least_words=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: how many, the one with most repeats, and checksums of all and of the rest."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), least_words=6, least_repeats=4)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # Exponents are compared as fractions; of equal ones the first run, with the smallest period, counts.
+    most = F.aggregate("runs", F.element_at("runs", 1), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    return found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    found = collocations.best_collocations(_read(spark, data_dir, "documents").select("lang", "text"), most=2_000)
+    return found.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
