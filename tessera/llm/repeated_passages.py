@@ -2,7 +2,7 @@
 
 A suffix is the text from one word on; only those that can repeat enter a tree.
 Their prefix runs up to the end of an anchor, the phrase with the smallest hash
-near their start, so equal passages have equal prefixes of 8 to ``least_words``
+near their start, so equal passages have equal prefixes of 6 to ``least_words``
 words. Prefixes that occur once are left out, the others are dealt to groups that fit
 in memory. In each group's tree the nodes at a depth of ``least_words`` hold
 the places of one passage, and all but the earliest are repeats.
@@ -24,7 +24,7 @@ from tessera.llm.groups import written
 from tessera.llm.words import WHITE_SPACE, Words, byte_set, joined_bytes, split_words, text_slices
 
 # Words of an anchor: few enough for all passages to have one, enough to be rare.
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
 # Anchors whose suffixes make up one tree.
 GROUP_ROWS = 30_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
