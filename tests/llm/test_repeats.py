@@ -97,8 +97,7 @@ def brute_runs(words, least_words, least_repeats):
                 end += 1
             length = end + period - start
             run = words[start:end + period]
-            smaller = any(run[p:] == run[:-p] for p in range(1, period))
-            if end > start and length >= max(least_words, least_repeats * period) and not smaller:
+            if length >= max(least_words, least_repeats * period) and not any(run[p:] == run[:-p] for p in range(1, period)):
                 found.append((start, length, period))
             start = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
