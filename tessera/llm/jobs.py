@@ -130,7 +130,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     labels = _read(spark, data_dir, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic"))
-    chain = toxicity.fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    chain = toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
     return toxicity.score_chain(docs, chain).select("doc_id", "p_low_quality", "p_toxic", "toxic")
 
 

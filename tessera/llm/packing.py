@@ -3,64 +3,111 @@
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tessera.llm.groups import number_rows, written
-
-# Distinct words a worker remembers before it starts afresh, and documents tokenised at a time.
-REMEMBERED_WORDS = 1_000_000
-DOCS_AT_ONCE = 256
-# In lower-case text of the Latin-1 range, a run of letters is a token boundary
-# on both sides, unless an apostrophe stands before it.
-LETTERS = "a-zªµºß-öø-ÿ"
-PIECES = re.compile(f"[{LETTERS}]+|[^{LETTERS} ]*'[{LETTERS}]+|[^{LETTERS} ]+")
-BEYOND_LATIN = re.compile("[^\u0000-ÿ]")
+from tessera.llm.words import WHITE_SPACE, Words, byte_set, joined_bytes, split_words, text_slices
+
+# Text tokenised at a time, and pieces whose ids a worker remembers: about 40 MB.
+SLICE_BYTES = 4 << 20
+REMEMBERED_PIECES = 200_000
+SEPARATORS = byte_set(WHITE_SPACE)
+LETTER_RUN = re.compile("(?:[a-z]|\xc2[\xaa\xb5\xba]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+".encode("latin-1"))
+# Letters of the Latin-1 range in UTF-8: one byte, or a second byte after 0xC2 or 0xC3.
+LETTER = byte_set(bytes([*range(65, 91), *range(97, 123)]))
+AFTER_C2 = byte_set("ªµº".encode()[1::2])
+AFTER_C3 = byte_set(bytes(set(range(0x80, 0xC0)) - {0x97, 0xB7}))
+UPPER = byte_set(bytes(range(65, 91)))
+UPPER_AFTER_C3 = byte_set(bytes(set(range(0x80, 0x9F)) - {0x97}))
+# Apostrophes join letters, and other scripts have their own rules: words with these bytes stay whole.
+WHOLE = byte_set(b"'" + bytes(range(0xC4, 0x100)))
+
+
+def word_pieces(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """Words cut where letters begin or end, in lower case, and the number of the first piece of each text.
+
+    The vocabulary's own rules cut words there too, so pieces can be encoded one by one.
+    """
+    data = words.data
+    if not len(data):
+        return pa.array([], pa.binary()), np.zeros(len(words.first), np.int64)
+    before = np.concatenate(([0], data[:-1])).astype(np.uint8)
+    pair = (before == 0xC3) & AFTER_C3[data] | (before == 0xC2) & AFTER_C2[data]
+    letter = LETTER[data] | pair
+    letter[:-1] |= pair[1:]
+    cut = np.repeat(~np.logical_or.reduceat(WHOLE[data], words.at[:-1]), np.diff(words.at))
+    upper = cut & (UPPER[data] | (before == 0xC3) & UPPER_AFTER_C3[data])
+    data = data + np.where(upper, 32, 0).astype(np.uint8)
+    begins = cut & (data != 32)
+    begins[1:] &= letter[1:] != letter[:-1]
+    begins[words.at[:-1]] = True
+    inside = data != 32
+    starts = np.append(np.flatnonzero(begins[inside]), inside.sum())
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data[inside])]
+    count = np.concatenate(([0], np.cumsum(begins)))
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), count[words.at[words.first]]
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a word-level BPE, encoding each distinct word once.
+    """Token ids of whole texts from a word-level BPE, encoding each distinct piece of a slice of text once.
 
     The tokenizer lower-cases, drops white space and encodes runs of letters on
-    their own, so the ids of a text are those of its words in a row.
+    their own. Those need none of its clean-up and go to a copy without it.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [token.content for token in added]
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split, whole = [], set()
-        for text in texts:
-            if any(token in text for token in self.special):  # it may span words
-                split.append([text])
-                whole.add(text)
-                continue
-            text = text.replace("\n", " ")
-            split.append((text if BEYOND_LATIN.search(text) else text.lower()).split(" "))
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
-        new = {word: [word] if word in whole or BEYOND_LATIN.search(word) else PIECES.findall(word.lower())
-               for word in set(chain.from_iterable(split)).difference(self.words)}
-        pieces = list(set(chain.from_iterable(new.values())).difference(self.pieces))
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.pieces[piece] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in new.items():
-            self.words[word] = b"".join([self.pieces[part] for part in parts])
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Two generations: when the new one is half of what is remembered, the old one goes.
+        self.new: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each distinct piece as little-endian unsigned 32-bit integers."""
+        found = [self.new.get(piece) or self.old.get(piece) for piece in pieces]
+        fresh = [n for n, ids in enumerate(found) if ids is None]
+        runs = [n for n in fresh if LETTER_RUN.fullmatch(pieces[n])]
+        others = sorted(set(fresh).difference(runs))
+        for tokenizer, some in ((self.plain, runs), (self.tokenizer, others)):
+            encoded = tokenizer.encode_batch_fast([pieces[n].decode() for n in some], add_special_tokens=False)
+            for n, result in zip(some, encoded):
+                found[n] = array("I", result.ids).tobytes()
+        self.new.update(zip(pieces, found))
+        if len(self.new) >= REMEMBERED_PIECES // 2:
+            self.old, self.new = self.new, {}
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as bytes like those of ``encode_pieces``; null counts as empty."""
+        whole = {}  # texts with special tokens, which may span words
+        for token in self.special:
+            for row in np.flatnonzero(pc.fill_null(pc.match_substring(texts, token), False)).tolist():
+                ids = self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids
+                whole[row] = array("I", ids).tobytes()
+        pieces, first = word_pieces(split_words(*joined_bytes(texts), SEPARATORS))
+        pieces = pieces.dictionary_encode()
+        codes, found = pieces.indices.to_numpy(), self.encode_pieces(pieces.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins, own = np.cumsum(sizes) - sizes, sizes[codes]
+        ends = np.concatenate(([0], np.cumsum(own)))
+        values = np.frombuffer(b"".join(found), "<u4")
+        data = values[np.repeat(begins[codes] - ends[:-1], own) + np.arange(ends[-1])].tobytes()
+        ends = (ends[first] * 4).tolist()
+        return [whole.get(row, data[a:b]) for row, (a, b) in enumerate(zip(ends, ends[1:]))]
 
 
 @lru_cache(maxsize=2)
@@ -80,19 +127,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(tokenizer_path)
-        for large in batches:
-            for at in range(0, len(large), DOCS_AT_ONCE):
-                batch = large.slice(at, DOCS_AT_ONCE)
-                rows = []
-                for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist())):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        own = ids[4 * start: 4 * (start + capacity)]
-                        rows.append((doc, piece, start, len(own) // 4, own))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES.values())]
-                yield pa.RecordBatch.from_arrays(columns, list(PIECE_TYPES))
-
-    rows = docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            rows = []
+            for doc, ids in zip(batch.column("id").to_pylist(), words.encode(batch.column("text"))):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    own = ids[4 * start: 4 * (start + capacity)]
+                    rows.append((doc, piece, start, len(own) // 4, own))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES.values())]
+            yield pa.RecordBatch.from_arrays(columns, list(PIECE_TYPES))
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
 

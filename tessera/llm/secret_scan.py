@@ -18,6 +18,8 @@ KINDS = [*FORMATS, "entropy"]
 # window must reach, by the class of the candidate's characters: 99% of random strings do.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Windows that start in one part of a long candidate.
+PART = 100
 CLASSES = [
     ("digits", r"^[0-9_=-]+$", 2.5),
     ("hex", r"^[0-9a-fA-F-]+$", 2.88),
@@ -110,13 +112,24 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(text) > 0, F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide)["best"])
 
 
+def entropy_reaches(text: Column, bits: Column, window: int = WINDOW) -> Column:
+    """Whether some ``window`` characters in a row have ``bits`` of entropy per character.
+
+    The text is read in parts that overlap by a window less one, up to the first
+    that holds such a window, so the time grows with its length alone.
+    """
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - window + 1, F.lit(1)), F.lit(PART)),
+                        lambda at: F.substring(text, at, F.lit(PART + window - 1)))
+    return F.exists(parts, lambda part: window_entropy(part, window) >= bits)
+
+
 def looks_random(text: Column) -> Column:
     """Whether a candidate reaches its character class's entropy and is neither allow-listed nor made of words."""
     needed = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
         needed = F.lit(bits) if not pattern else F.when(text.rlike(pattern), bits).otherwise(needed)
     words = text.rlike(WORDS) & ~text.rlike(RANDOM_LETTERS)
-    return ~text.rlike(ALLOWED) & ~words & (window_entropy(text) >= needed)
+    return ~text.rlike(ALLOWED) & ~words & entropy_reaches(text, needed)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
