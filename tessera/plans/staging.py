@@ -20,7 +20,7 @@ from tessera.functions import amount_out_of_bounds, month_start, timestamp_liter
 from tessera.operators import ConstraintViolation, check_foreign_key, upsert
 from tessera.plans import cleaning
 from tessera.plans import sqltext as q
-from tessera.session import configure
+from tessera.session import configure, new_work_dir
 from tessera.sources.feeds import Feeds
 from tessera.sources.warehouse import Warehouse
 from tessera.tables import (
@@ -96,9 +96,9 @@ class StagingPlan:
 def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFrame) -> StagingPlan:
     """Stage ``card_txn_feed`` against the cleaned member and branch registers.
 
-    Only the verdict is stored: the file that counts and the rejected batches,
-    a row per batch each. The accepted rows are read from the feed again, so a
-    query over them scans just the columns it needs.
+    Each row of the files that count is cleaned once, into a landing table that
+    both the batches' verdict and the accepted rows read. The verdict is stored
+    too: the file that counts and the rejected batches, a row per batch each.
     """
     counted_ids = counted_files(file_receipts(card_txn_feed)).checkpoint(eager=True)
     raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
@@ -114,9 +114,11 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         (F.col("cod_conta").isNull() | F.col("num_plastico").isNull()).alias("_sem_cartao_conta"),
         F.coalesce(out_of_bounds, F.lit(False)).alias("_fora_limite"),
     )
+    landing = new_work_dir(kept.sparkSession, "clean-transactions")
+    kept.write.parquet(landing)
+    kept = kept.sparkSession.read.schema(kept.schema).parquet(landing)
 
-    # One stored aggregation at (batch, member, cooperative, branch) grain feeds
-    # all batch checks, so the feed is cleaned once for the verdict.
+    # One stored aggregation at (batch, member, cooperative, branch) grain feeds all batch checks.
     refs = kept.groupBy("id_lote", "num_cpf_cnpj", "cod_cooperativa", "cod_agencia").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("_sem_cartao_conta").alias("n_sem_cartao_conta"),

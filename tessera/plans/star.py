@@ -213,13 +213,19 @@ def load_star(warehouse: Warehouse, feeds: Feeds, staged: DataFrame, run_ts: dt.
     return stored
 
 
+def same_months(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """The fact's rows in months that ``staged`` has; other months' files are not read."""
+    months = staged.select(month_start("dat_transacao").alias("mes")).distinct().collect()
+    return fact.where(F.col("mes").isin([row.mes for row in months]))
+
+
 def load_fact(warehouse: Warehouse, staged: DataFrame, dims: dict[str, DataFrame], run_ts: dt.datetime = RUN_TS,
               calendar: tuple[dt.date, dt.date] = CALENDAR_2025) -> DataFrame:
     """Add the staged transactions that the stored fact does not hold yet.
 
-    Only the fact's key and month are compared, so the stored measures are not read.
+    Only keys are compared, and only in the months of the staged rows.
     """
-    present = _target(warehouse, FCT_TRANSACOES).select("mes", "sk_transacao")
+    present = same_months(_target(warehouse, FCT_TRANSACOES), staged).select("mes", "sk_transacao")
     new_rows = insert_if_absent(present, build_fact(staged, dims, *calendar, run_ts), ["mes", "sk_transacao"])
     return warehouse.append("fct_transacoes", new_rows)
 

@@ -179,6 +179,9 @@ CONTROLE_LOTES = TableSpec(
     key=("id_lote",),
 )
 
+# Staged batches whose rows the star has taken in, recorded after the fact was loaded.
+LOTES_ESTRELA = TableSpec("lotes_estrela", "id_lote STRING", key=("id_lote",))
+
 # Row audit written by the staging load.
 AUDITORIA_CARGA = TableSpec(
     "auditoria_carga",
@@ -193,4 +196,4 @@ WAREHOUSE_TABLES = (
     FCT_TRANSACOES,
 )
 
-TABLES = {t.name: t for t in WAREHOUSE_TABLES + (CONTROLE_LOTES, AUDITORIA_CARGA)}
+TABLES = {t.name: t for t in WAREHOUSE_TABLES + (CONTROLE_LOTES, LOTES_ESTRELA, AUDITORIA_CARGA)}
