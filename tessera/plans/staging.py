@@ -11,6 +11,7 @@ skewed join key.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,13 +196,6 @@ def staged_rows(feeds: Feeds) -> DataFrame:
     return plan_staging(feeds.card_txn_feed, members, branches).staged
 
 
-def new_batches(warehouse: Warehouse, card_txn_feed: DataFrame) -> DataFrame:
-    """Feed rows of the batches that the staging table does not hold yet."""
-    warehouse.create(STG_TRANSACOES)
-    present = warehouse.read("stg_transacoes").select("id_lote").distinct()
-    return card_txn_feed.join(present, "id_lote", "left_anti")
-
-
 # -- master data ---------------------------------------------------------------
 
 def _violations(df: DataFrame, spec: TableSpec, ranges: dict[str, tuple[int, int]]) -> list[str]:
@@ -256,19 +250,21 @@ def load_master_data(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
 
 # -- jobs ---------------------------------------------------------------------------
 
-def stage_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stage_transactions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                       run_ts: dt.datetime | None = None) -> DataFrame:
     """Stage the transaction feed once per batch and return the staged rows.
 
-    Rows are appended to ``stg_transacoes`` partitioned by month; a batch the
-    table already holds is skipped, so a rerun stages nothing new.
+    Rows are appended to ``stg_transacoes`` partitioned by month. A batch that
+    the load log marks finished is skipped, so a rerun stages nothing new; one that a stopped run
+    left half written is staged anew.
     """
     configure(spark)
     warehouse = warehouse or Warehouse.fresh(spark, "staging")
     feeds = Feeds(spark, data_dir)
     members = cleaning.build_clean_members(feeds.member_feed)
     branches = cleaning.build_clean_branches(feeds.coop_branch_feed)
-    staged = plan_staging(new_batches(warehouse, feeds.card_txn_feed), members, branches).staged
-    return warehouse.append("stg_transacoes", staged).select(*STAGED_COLUMNS)
+    resume_staging(warehouse, feeds.card_txn_feed, members, branches, run_ts or dt.datetime.now())
+    return warehouse.read("stg_transacoes").select(*STAGED_COLUMNS)
 
 
 def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +330,8 @@ def stage_master_data(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return load_master_data(warehouse, Feeds(spark, data_dir))
 
 
-def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                 run_ts: dt.datetime | None = None) -> DataFrame:
     """Whole load from feeds to staging, parents before children; the row audit.
 
     Creates missing tables, loads bands, branches and members (stopping on a
@@ -347,9 +344,9 @@ def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     load_master_data(warehouse, feeds)
 
     feed = feeds.card_txn_feed
-    plan = plan_staging(
-        new_batches(warehouse, feed), warehouse.read("stg_associados"), warehouse.read("stg_agencias"))
-    stored = warehouse.append("stg_transacoes", plan.staged)
+    resume_staging(
+        warehouse, feed, warehouse.read("stg_associados"), warehouse.read("stg_agencias"), run_ts or dt.datetime.now())
+    stored = warehouse.read("stg_transacoes")
 
     # Row counts come from the per-file receipts (one small row per file) and
     # the stored table, so the audit does not rerun the staging plan.

@@ -230,15 +230,6 @@ def load_fact(warehouse: Warehouse, staged: DataFrame, dims: dict[str, DataFrame
     return warehouse.append("fct_transacoes", new_rows)
 
 
-def _staged(feeds: Feeds) -> DataFrame:
-    """Staged rows, materialized once in the checkpoint folder.
-
-    Several dimensions and the fact read them; the checkpoint plays the role
-    of the stored staging table and cuts the lineage back to the raw feed.
-    """
-    return staging.staged_rows(feeds).checkpoint(eager=True)
-
-
 def _fresh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.fresh(spark, "star")
 
@@ -248,7 +239,7 @@ def _fresh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 def dim_calendar_staged_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar covering every year of the staged transactions."""
     configure(spark)
-    return calendar_for_staged_years(_staged(Feeds(spark, data_dir)))
+    return calendar_for_staged_years(staging.staged_rows(Feeds(spark, data_dir)))
 
 
 def dim_member(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
@@ -279,7 +270,7 @@ def dim_card(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
     """Card dimension: each staged card with the account of its latest transaction."""
     configure(spark)
     warehouse = _fresh(spark, warehouse)
-    staged = _staged(Feeds(spark, data_dir))
+    staged = staging.staged_rows(Feeds(spark, data_dir))
     return warehouse.write("dim_cartao", build_dim_card(_target(warehouse, DIM_CARTAO), staged, run_ts))
 
 
@@ -287,7 +278,7 @@ def dim_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     """City dimension: distinct non-NULL merchant cities of the staged rows."""
     configure(spark)
     warehouse = _fresh(spark, warehouse)
-    staged = _staged(Feeds(spark, data_dir))
+    staged = staging.staged_rows(Feeds(spark, data_dir))
     return warehouse.write("dim_localidade", build_dim_city(_target(warehouse, DIM_LOCALIDADE), staged))
 
 
@@ -301,7 +292,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
     configure(spark)
     feeds = Feeds(spark, data_dir)
     warehouse = _fresh(spark, warehouse)
-    stored = load_star(warehouse, feeds, _staged(feeds), run_ts)
+    stored = load_star(warehouse, feeds, staging.staged_rows(feeds), run_ts)
     return natural_fact_from_star(stored)
 
 
@@ -310,7 +301,7 @@ def fact_rerun_counts(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
     configure(spark)
     feeds = Feeds(spark, data_dir)
     warehouse = _fresh(spark, None)
-    staged = _staged(feeds)
+    staged = staging.staged_rows(feeds)
     offered = staged.count()
     stored = load_star(warehouse, feeds, staged, run_ts)
     first = stored["fct_transacoes"].count()
@@ -342,7 +333,7 @@ def star_load(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
     configure(spark)
     feeds = Feeds(spark, data_dir)
     warehouse = _fresh(spark, warehouse)
-    stored = load_star(warehouse, feeds, _staged(feeds), run_ts)
+    stored = load_star(warehouse, feeds, staging.staged_rows(feeds), run_ts)
     counts = [(name, df.count()) for name, df in stored.items()]
     return spark.createDataFrame(counts, "tabela string, qtd_linhas bigint")
 
@@ -351,7 +342,7 @@ def fact_exclusions_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows kept in the fact and excluded from it, by reason."""
     configure(spark)
     first, last = CALENDAR_2025
-    staged = _staged(Feeds(spark, data_dir))
+    staged = staging.staged_rows(Feeds(spark, data_dir))
     reason = (
         F.when(F.col("nom_modalidade").isNull(), "sem_modalidade")
         .when(~in_calendar(F.col("dat_transacao"), first, last), "fora_calendario")

@@ -40,6 +40,16 @@ def test_star_reload_keeps_keys_and_counts(spark, sf0001):
     assert sks.count() == sks.distinct().count()
 
 
+def test_only_loaded_months_of_the_fact_are_read(spark, sf0001):
+    wh = Warehouse.fresh(spark, "test-months")
+    star.star_load(spark, sf0001, warehouse=wh)
+    new = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-09 10:00:00' AS dat_transacao")
+    rows = star.same_months(wh.read("fct_transacoes"), new)
+    assert {str(r.mes) for r in rows.select("mes").distinct().collect()} == {"2025-03-01"}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "2025-03-01" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_exact_rounded_mean_avoids_double_rounding(spark):
     # 10,000 amounts of 0.01 and 10,001 of 0.00: the exact mean is just under 0.005.
     df = spark.createDataFrame([(100.00 / 1, 20001)], "v double, n long").select(
