@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +28,16 @@ QUERIES_AT_ONCE = 128
 
 @dataclass
 class Tree:
-    """Nodes of a k-means tree: a centre each, their children, and a leaf number for those without."""
+    """Nodes of a k-means tree: a centre each, their children, and a leaf number for those without.
+
+    ``held`` counts the indexed rows of each leaf.
+    """
 
     centres: np.ndarray
     children: list[list[int]]
     leaf: np.ndarray
     visits: int = 1
+    held: np.ndarray | None = None
 
     def leaves_of(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each vector: from the root, always the child with the nearest centre."""
@@ -47,8 +52,8 @@ class Tree:
             waiting += [(child, members[nearest == k]) for k, child in enumerate(self.children[node])]
         return found
 
-    def best_leaves(self, queries: np.ndarray, visits: int | None = None) -> list[list[int]]:
-        """The leaves that each query visits, best bin first.
+    def best_leaves(self, queries: np.ndarray, visits: int | None = None, least_rows: int = 0) -> list[list[int]]:
+        """The leaves that each query visits, best bin first: ``visits``, or more until they hold ``least_rows``.
 
         A priority queue holds the open nodes by the inner product of their
         centre with the query; the best one is opened or, if a leaf, visited.
@@ -56,14 +61,15 @@ class Tree:
         visits = visits or self.visits
         found = []
         for scores in (queries @ self.centres.T).tolist():
-            queue, leaves = [(0.0, 0)], []
-            while queue and len(leaves) < visits:
+            queue, leaves, rows = [(0.0, 0)], [], 0
+            while queue and (len(leaves) < visits or rows < least_rows):
                 node = heapq.heappop(queue)[1]
                 if self.children[node]:
                     for child in self.children[node]:
                         heapq.heappush(queue, (-scores[child], child))
                 else:
                     leaves.append(int(self.leaf[node]))
+                    rows += 0 if self.held is None else int(self.held[leaves[-1]])
             found.append(leaves)
         return found
 
@@ -125,7 +131,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the inner
     product in double precision; ties go to the smaller id, and fewer rows than
     ``k`` give all of them. ``recall`` is the share of true neighbours that the
-    number of visited leaves is calibrated to. Vectors are compared with those of
+    number of visited leaves is calibrated to; a query visits more where those
+    hold too few rows. Vectors are compared with those of
     the same length, in a tree for each length. Null, zero and non-finite vectors
     and rows without an id take no part.
     """
@@ -142,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         tree.visits = calibrate(tree, some, k, recall)
     shared = spark.sparkContext.broadcast(trees)
 
-    def in_trees(vectors: pd.Series, find: Callable[[Tree, np.ndarray], Sequence]) -> pd.Series:
+    def in_trees(shared: Broadcast, vectors: pd.Series, find: Callable[[Tree, np.ndarray], Sequence]) -> pd.Series:
         """What ``find`` gives for the vectors of each length; a length outside the sample is a single leaf."""
         found = np.empty(len(vectors), object)
         for same in by_length(vectors.map(len).to_numpy()):
@@ -154,11 +161,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     @F.pandas_udf("int")
     def leaf_of(vector: pd.Series) -> pd.Series:
-        return in_trees(vector, Tree.leaves_of).astype("int32")
-
-    @F.pandas_udf("array<int>")
-    def leaves_for(vector: pd.Series) -> pd.Series:
-        return in_trees(vector, Tree.best_leaves)
+        return in_trees(shared, vector, Tree.leaves_of).astype("int32")
 
     def numbered(leaf: Column) -> Column:
         """A leaf's number among those of all lengths."""
@@ -169,6 +172,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     distinct = rows.withColumn("_n", first).where(F.col("_n") <= k + 1).groupBy("embedding").agg(
         F.sort_array(F.collect_list("id")).alias("ids"))
     indexed = stored(distinct.withColumn("leaf", numbered(leaf_of("embedding"))))
+    for tree in trees.values():
+        tree.held = np.zeros(int(tree.leaf.max()) + 1, np.int64)
+    for leaf, held in indexed.groupBy("leaf").agg(F.sum(F.size("ids"))).collect():
+        if leaf >> 32 in trees:
+            trees[leaf >> 32].held[leaf & 0xFFFFFFFF] = held
+    counted = spark.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("array<int>")
+    def leaves_for(vector: pd.Series) -> pd.Series:
+        return in_trees(counted, vector, lambda tree, queries: tree.best_leaves(queries, least_rows=k + 1))
+
     asked = stored(rows.where("asks").select(F.col("id").alias("query_id"), "embedding", F.explode(
         leaves_for("embedding")).alias("leaf")).withColumn("leaf", numbered(F.col("leaf"))))
 

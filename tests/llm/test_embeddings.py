@@ -52,6 +52,15 @@ def test_neighbours_are_found_with_high_recall(table, vectors):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours_in_a_small_clustered_table(spark):
+    random = np.random.default_rng(8)
+    rows = np.repeat(random.normal(size=(12, 16)), 5, axis=0) + random.normal(size=(60, 16)) * 0.01
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.lit(True), k=20).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found.query_id.nunique() == 60
+    assert neighbours.nearest_neighbours(df.limit(7), F.lit(True), k=20).count() == 7 * 6
+
+
 def test_vectors_of_other_lengths_do_not_hide_the_usual_ones(spark):
     # One overlong row and two short ones among the usual vectors, each of which has a copy.
     random = np.random.default_rng(6)
