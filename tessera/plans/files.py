@@ -1,7 +1,8 @@
-"""Jobs over delivered delimited files kept as a table of physical lines."""
+"""Jobs over delivered delimited files, read by path or kept as a table of physical lines."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,30 +16,19 @@ from tessera.session import configure, new_work_dir
 from tessera.sources.delimited import (
     detect_delimiters,
     infer_field_types,
+    list_files,
     read_delimited_lines,
-    read_delimited_paths,
+    read_lines,
     split_data_lines,
 )
 from tessera.sources.feeds import Feeds
 from tessera.sources.warehouse import Warehouse
-from tessera.tables import STG_TRANSACOES
+from tessera.tables import CONTROLE_LOTES, STG_TRANSACOES
 
 # A staged row's number holds its file's number above this many bits and its line below them.
 LINE_BITS = 36
 MEMBER_FIELDS = ["num_cpf_cnpj", "des_nome_associado", "dat_associacao", "cod_faixa_renda", "des_faixa_renda"]
-
-
-def extract_feeds(spark: SparkSession, members: Sequence[str], branches: Sequence[str],
-                  transactions: Sequence[str]) -> dict[str, DataFrame]:
-    """Read the three delivered feeds from delimited files into frames of text.
-
-    Every path must exist. Each frame keeps the rows' source position.
-    """
-    return {
-        "members": read_delimited_paths(spark, members),
-        "branches": read_delimited_paths(spark, branches),
-        "transactions": read_delimited_paths(spark, transactions),
-    }
+BRANCH_FIELDS = ["cod_cooperativa", "cod_agencia", "des_nome_cooperativa", "des_nome_agencia"]
 
 
 def detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,36 +71,67 @@ def build_members_from_lines(lines: DataFrame) -> DataFrame:
     return kept.select(*MEMBER_FIELDS, "num_linha.nom_arquivo", "num_linha.num_linha")
 
 
+def build_branches_from_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned branch register from delivered branch files: per branch the first line of the first file by name."""
+    accepted, _ = split_data_lines(lines)
+    rows = accepted.where(F.col("tipo_arquivo") == "branches").select(
+        *[_field(name) for name in BRANCH_FIELDS], F.struct("nom_arquivo", "num_linha").alias("num_linha"))
+    return build_clean_branches(rows).select(*BRANCH_FIELDS)
+
+
 def members_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned member register built from the delivered member files."""
     configure(spark)
     return build_members_from_lines(Feeds(spark, data_dir).feed_file_lines)
 
 
-def stage_transaction_lines(warehouse: Warehouse, lines: DataFrame, members: DataFrame,
-                            branches: DataFrame) -> DataFrame:
-    """Stage the physical lines of delivered transaction files, each file as one batch; all staged rows.
+def stage_transaction_lines(warehouse: Warehouse, lines: DataFrame, members: DataFrame, branches: DataFrame,
+                            deliveries: DataFrame | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Stage the physical lines of delivered transaction files; all staged rows.
 
-    Files that the staging table holds are skipped. New ones get the numbers
-    after the stored ones, by name, so a row's id stays the same for good. The
-    fields are written once as a table, since staging reads them more than once.
+    ``deliveries`` gives each file's batch, name and time of receipt
+    (caminho, id_lote, nom_arquivo, dat_recebimento); without it each file is a
+    batch of its own name. Batches that the load log marks finished are skipped.
+    New files get the numbers after the stored ones, by name, so a row's id stays
+    the same for good. What the last run with new batches left out is stored beside the
+    rows: ``arquivos_rejeitados``, ``linhas_descartadas`` per missing key and
+    ``lotes_rejeitados``.
     """
     spark = warehouse.spark
     warehouse.create(STG_TRANSACOES)
-    stored = warehouse.read(STG_TRANSACOES.name)
-    last = stored.agg(F.max(F.shiftright("num_linha", LINE_BITS))).first()[0] or 0
-    new_lines = lines.join(stored.select(F.col("id_lote").alias("nom_arquivo")).distinct(), "nom_arquivo", "left_anti")
-    numbers = assign_surrogate_keys(new_lines.select("nom_arquivo").distinct(), ["nom_arquivo"], "_file", last + 1)
-    accepted, _ = split_data_lines(new_lines)
-    rows = accepted.where(F.col("tipo_arquivo") == "transactions").join(numbers, "nom_arquivo").select(
+    warehouse.create(CONTROLE_LOTES)
+    if deliveries is None:
+        deliveries = lines.select(
+            F.col("nom_arquivo").alias("caminho"), F.col("nom_arquivo").alias("id_lote"), "nom_arquivo",
+            F.lit(None).cast("timestamp_ntz").alias("dat_recebimento")).distinct()
+    finished = warehouse.read(CONTROLE_LOTES.name).where(F.col("des_status").isin(staging.FINISHED, staging.REJECTED))
+    last = warehouse.read(STG_TRANSACOES.name).agg(F.max(F.shiftright("num_linha", LINE_BITS))).first()[0] or 0
+    files = assign_surrogate_keys(
+        deliveries.join(finished.select("id_lote"), "id_lote", "left_anti"), ["caminho"], "_file", last + 1)
+
+    new_lines = lines.join(files.select(F.col("caminho").alias("nom_arquivo")), "nom_arquivo", "left_semi")
+    accepted, rejected = split_data_lines(new_lines)
+    rows = accepted.where(F.col("tipo_arquivo") == "transactions").select(
+        F.col("nom_arquivo").alias("caminho"), "num_linha", *[_field(name) for name in staging.FEED_VALUE_COLUMNS])
+    rows = rows.join(files, "caminho").select(
         (F.shiftleft("_file", LINE_BITS) + F.col("num_linha")).alias("num_linha"),
-        F.col("nom_arquivo").alias("id_lote"), "nom_arquivo",
-        F.lit(None).cast("timestamp_ntz").alias("dat_recebimento"),
-        *[_field(name) for name in staging.FEED_VALUE_COLUMNS])
+        "id_lote", "nom_arquivo", "dat_recebimento", *staging.FEED_VALUE_COLUMNS)
     landed = new_work_dir(spark, "transaction-files")
-    rows.write.parquet(landed)
-    plan = staging.plan_staging(spark.read.schema(rows.schema).parquet(landed), members, branches)
-    return warehouse.append(STG_TRANSACOES.name, plan.staged)
+    rows.write.parquet(landed)  # the fields, since staging reads them more than once
+    rows = spark.read.schema(rows.schema).parquet(landed)
+
+    plan = staging.stage_open_batches(warehouse, rows, members, branches, run_ts or dt.datetime.now())
+    if plan is not None:
+        warehouse.write("arquivos_rejeitados", rejected)
+        warehouse.write("linhas_descartadas", spark.createDataFrame(
+            list(plan.missing.get.items()), "coluna string, qtd_linhas bigint"))
+        warehouse.write("lotes_rejeitados", plan.rejected)
+    return warehouse.read(STG_TRANSACOES.name)
+
+
+def line_in_file() -> Column:
+    """The line of its file that a staged row comes from."""
+    return F.col("num_linha").bitwiseAND(F.lit((1 << LINE_BITS) - 1))
 
 
 def stage_transaction_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -120,8 +141,34 @@ def stage_transaction_files(spark: SparkSession, data_dir: str, warehouse: Wareh
     staged = stage_transaction_lines(
         warehouse or Warehouse.fresh(spark, "files"), feeds.feed_file_lines,
         build_clean_members(feeds.member_feed), build_clean_branches(feeds.coop_branch_feed))
-    line = F.col("num_linha").bitwiseAND(F.lit((1 << LINE_BITS) - 1))
-    return staged.select(F.col("id_lote").alias("nom_arquivo"), line.alias("num_linha"), *staging.EXPORT_COLUMNS)
+    return staged.select(F.col("id_lote").alias("nom_arquivo"), line_in_file().alias("num_linha"), *staging.EXPORT_COLUMNS)
+
+
+def load_files(warehouse: Warehouse, members: str | Sequence[str], branches: str | Sequence[str],
+               transactions: str | Sequence[str], deliveries: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load delivered files, known by their paths, down to staged transactions.
+
+    Each path is a file, a folder or a pattern. ``deliveries`` lists the
+    transaction files as ``stage_transaction_lines`` takes them, with paths as
+    ``list_files`` gives them; a listed file that is not there stops the load.
+    ``arquivos_lidos`` holds the rows and columns read from each file. Returns
+    the staged rows with their file's name and the row's number in it, from 1.
+    """
+    spark = warehouse.spark
+    found = list_files(spark, transactions).select(F.col("nom_arquivo").alias("caminho"))
+    missing = deliveries.join(found, "caminho", "left_anti").select("caminho").orderBy("caminho").take(10)
+    if missing:
+        raise FileNotFoundError(f"input files not delivered, first ones: {[row.caminho for row in missing]}")
+
+    member_lines, branch_lines, lines = (read_lines(spark, paths) for paths in (members, branches, transactions))
+    warehouse.write("arquivos_lidos", detect_delimiters(member_lines.unionByName(branch_lines).unionByName(lines)))
+    register = build_members_from_lines(member_lines).checkpoint(eager=True)
+    stage_transaction_lines(
+        warehouse, lines, register, build_branches_from_lines(branch_lines).checkpoint(eager=True), deliveries, run_ts)
+    names = warehouse.read(CONTROLE_LOTES.name).select("id_lote", "nom_arquivo")
+    return warehouse.read(STG_TRANSACOES.name).join(names, "id_lote").select(
+        "id_lote", (line_in_file() - 1).alias("num_registro"), "nom_arquivo",
+        *[c for c in staging.EXPORT_COLUMNS if c != "id_transacao"])
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import amount_out_of_bounds, month_start, timestamp_literal
@@ -92,14 +92,15 @@ class StagingPlan:
     violations: DataFrame   # per batch with kept rows: rows and rule counts
     rejected: DataFrame     # batches with at least one violation
     staged: DataFrame       # rows of accepted batches, in staging types
+    missing: Observation    # how many counted rows lack each key column
 
 
 def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFrame) -> StagingPlan:
     """Stage ``card_txn_feed`` against the cleaned member and branch registers.
 
     Each row of the files that count is cleaned once, into a landing table that
-    both the batches' verdict and the accepted rows read. The verdict is stored
-    too: the file that counts and the rejected batches, a row per batch each.
+    both the batches' verdict and the accepted rows read; rows that lack a key
+    are counted while it is written. The verdict is stored too: the file that counts and the rejected batches, a row per batch each.
     """
     counted_ids = counted_files(file_receipts(card_txn_feed)).checkpoint(eager=True)
     raw = card_txn_feed.join(counted_ids, ["id_lote", "nom_arquivo"], "left_semi")
@@ -110,7 +111,9 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
         ~F.col("cod_conta").between(*INT32) | ~F.col("cod_agencia").between(*INT16)
         | F.col("_vlr_fora_limite") | (F.length("nom_cidade_estabelecimento") > 100)
     )
-    kept = counted.where(keys_present()).select(
+    missing = Observation()
+    kept = counted.observe(missing, *[F.count_if(F.col(k).isNull()).alias(k) for k in KEY_COLUMNS])
+    kept = kept.where(keys_present()).select(
         "*",
         (F.col("cod_conta").isNull() | F.col("num_plastico").isNull()).alias("_sem_cartao_conta"),
         F.coalesce(out_of_bounds, F.lit(False)).alias("_fora_limite"),
@@ -161,7 +164,7 @@ def plan_staging(card_txn_feed: DataFrame, members: DataFrame, branches: DataFra
     )
     rejected = rejected.checkpoint(eager=True)
     accepted = kept.join(rejected.select("id_lote"), "id_lote", "left_anti")
-    return StagingPlan(counted, kept, violations, rejected, to_staging_columns(accepted))
+    return StagingPlan(counted, kept, violations, rejected, to_staging_columns(accepted), missing)
 
 
 def to_staging_columns(rows: DataFrame) -> DataFrame:
@@ -379,7 +382,17 @@ def _log_rows(batches: DataFrame, status: str, run_ts) -> DataFrame:
 
 def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: DataFrame,
                    branches: DataFrame, run_ts) -> DataFrame:
-    """Stage every batch the load log does not mark finished; return the rows staged now.
+    """Stage every batch the load log does not mark finished; return the rows staged now."""
+    plan = stage_open_batches(warehouse, card_txn_feed, members, branches, run_ts)
+    if plan is None:
+        return warehouse.spark.createDataFrame([], STG_TRANSACOES.schema).select(*STAGED_COLUMNS)
+    batches = plan.kept.select("id_lote").distinct()
+    return warehouse.read("stg_transacoes").join(batches, "id_lote", "left_semi").select(*STAGED_COLUMNS)
+
+
+def stage_open_batches(warehouse: Warehouse, card_txn_feed: DataFrame, members: DataFrame,
+                       branches: DataFrame, run_ts) -> StagingPlan | None:
+    """Stage every batch the load log does not mark finished; None if there is none.
 
     The log (``controle_lotes``) marks each batch started before any row is
     written, and finished (or rejected) after. Stored files are never changed:
@@ -387,7 +400,6 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
     batch are first dropped by writing a new version of the table without them.
     A run may therefore stop anywhere and be started again.
     """
-    spark = warehouse.spark
     warehouse.create(STG_TRANSACOES)
     warehouse.create(CONTROLE_LOTES)
     log = warehouse.read("controle_lotes")
@@ -400,7 +412,7 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
         .checkpoint(eager=True)
     )
     if todo.isEmpty():
-        return spark.createDataFrame([], STG_TRANSACOES.schema).select(*STAGED_COLUMNS)
+        return None
     ids = todo.select("id_lote")
     started = _log_rows(todo, STARTED, run_ts)
     log = warehouse.write("controle_lotes", upsert(log, started, ["id_lote"], CONTROLE_LOTES.columns[1:]))
@@ -409,13 +421,13 @@ def resume_staging(warehouse: Warehouse, card_txn_feed: DataFrame, members: Data
     if not current.join(ids, "id_lote", "left_semi").isEmpty():
         warehouse.write("stg_transacoes", current.join(ids, "id_lote", "left_anti"))
     plan = plan_staging(card_txn_feed.join(ids, "id_lote", "left_semi"), members, branches)
-    stored = warehouse.append("stg_transacoes", plan.staged)
+    warehouse.append("stg_transacoes", plan.staged)
 
     rejected = plan.rejected.select("id_lote")
     finished = _log_rows(todo.join(rejected, "id_lote", "left_anti"), FINISHED, run_ts).unionByName(
         _log_rows(todo.join(rejected, "id_lote", "left_semi"), REJECTED, run_ts))
     warehouse.write("controle_lotes", upsert(log, finished, ["id_lote"], CONTROLE_LOTES.columns[1:]))
-    return stored.join(ids, "id_lote", "left_semi").select(*STAGED_COLUMNS)
+    return plan
 
 
 def export_staging_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,

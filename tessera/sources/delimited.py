@@ -4,23 +4,23 @@ Two inputs are supported:
 
 * a table of physical lines (file name, line number, bytes), as a landing
   area that has already split files into lines; and
-* delimited files on any Hadoop file system, read with Spark's CSV reader.
+* delimited files on any Hadoop file system, read into such a table.
 
 In both, the header line names the columns and its most frequent candidate
 separator is the file's separator. Files are never read whole into one task
 or the driver: lines are split where they are, and only one small row per
-file (its header) or per distinct layout is compared or collected.
+file (its header) or per split is compared; no list of paths is collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions.text import null_token
+from tessera.session import new_work_dir
 
 # Candidate separators, in the order that settles ties.
 SEPARATORS = (";", ",", "\t", "|")
@@ -169,66 +169,39 @@ def _require_files(lines: DataFrame, files: Sequence[str]) -> None:
 
 # -- files on a file system ---------------------------------------------------------
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """(file_path, header) for each file: its first line.
+# Splits whose first line numbers are sent to every executor; more of them are joined by a shuffle.
+SHARED_SPLITS = 500_000
 
-    Only the split starting at offset 0 of each file is considered, and its
-    first row there is the header, so no file is read whole. Header names are
-    plain ASCII column names, so the text reader's decoding suffices here;
-    the data itself is decoded as Latin-1 by the CSV reader.
-    """
-    text = spark.read.text(list(paths)).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("pos"))
-    first = text.where(F.col("start") == 0).groupBy("file_path").agg(F.min_by("value", "pos").alias("header"))
-    return first
-
-
-def read_delimited_paths(spark: SparkSession, paths: Sequence[str], multiline: bool = False,
-                         infer_types: bool = False) -> DataFrame:
-    """Read delimited Latin-1 files with per-file separators into one frame of strings.
-
-    Files sharing a layout (separator and header) are read by one CSV scan
-    with a string schema taken from the header. A line with more fields than the
-    header, empty ones included, fails the read that meets it. Scans of different layouts are combined by column name. A missing
-    path is an error, as in any Spark read. Each row carries its source
-    position (``nom_arquivo``, ``pos_bloco``, ``pos_linha``), which orders the
-    rows of a file as they were delivered.
-
-    ``multiline`` allows quoted line breaks (a file is then read by one task);
-    ``infer_types`` lets Spark infer column types, which reads codes such as
-    '0532' as numbers, so the default keeps text.
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(nom_arquivo, qtd_bytes) of every file under ``paths``, without reading it."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return found.select(F.col("_metadata.file_path").alias("nom_arquivo"), F.col("length").alias("qtd_bytes"))
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The physical lines (nom_arquivo, num_linha, conteudo) of the files that ``paths`` name.
+
+    A path is a file, a folder or a pattern; one that names nothing is an error.
+    ``nom_arquivo`` is the file's full path. Lines are numbered from 1 within
+    their file, blank ones are left out and not counted, and a quoted line break
+    ends a line. Large files are read in splits by several tasks: the lines are
+    stored with their place in the split, and the splits' line counts, one row
+    each, give the number that each split starts with.
     """
-    headers = first_lines(spark, paths).withColumn("sep", detect_separator(F.col("header")))
-    layouts = headers.groupBy("sep", "header").agg(F.collect_list("file_path").alias("files")).collect()
-    frames = []
-    for layout in layouts:
-        sep = layout["sep"] or "\u0000"
-        names = [c.strip('"') for c in (layout["header"].split(sep) if layout["sep"] else [layout["header"]])]
-        schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_malformed", StringType())])
-        reader = spark.read.option("inferSchema", True) if infer_types else spark.read.schema(schema)
-        df = (
-            reader
-            .option("header", True).option("sep", sep).option("encoding", LATIN_1)
-            .option("quote", '"').option("escape", '"').option("multiLine", multiline)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
-            .csv(list(layout["files"]))
-        )
-        if not infer_types:
-            # Short lines are malformed to the reader as well, but allowed here.
-            surplus = F.size(split_fields(F.col("_malformed"), F.lit(layout["sep"]))) > len(names)
-            message = F.concat(F.lit("line with more fields than the header: "), F.col("_malformed"))
-            df = df.where(F.when(surplus, F.raise_error(message).cast("boolean")).otherwise(True))
-        values = [
-            (F.col(f"`{n}`") if infer_types else null_token(F.col(f"`{n}`"))).alias(n) for n in names]
-        frames.append(df.select(
-            *values,
-            F.col("_metadata.file_path").alias("nom_arquivo"),
-            F.col("_metadata.file_block_start").alias("pos_bloco"),
-            F.monotonically_increasing_id().alias("pos_linha")))
-    if not frames:
-        return spark.createDataFrame([], "nom_arquivo string")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
+        F.col("_metadata.file_path").alias("nom_arquivo"), F.col("_metadata.file_block_start").alias("_split"),
+        F.col("value").cast("binary").alias("conteudo"),
+    ).where(F.octet_length("conteudo") > 0).withColumn("_place", F.monotonically_increasing_id())
+    folder = new_work_dir(spark, "lines")
+    lines.write.parquet(folder)
+    lines = spark.read.schema(lines.schema).parquet(folder)
+
+    earlier = Window.partitionBy("nom_arquivo").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("nom_arquivo", "_split").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    shifts = splits.select("nom_arquivo", "_split", (
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("_shift")).checkpoint(eager=True)
+    if shifts.count() <= SHARED_SPLITS:
+        shifts = F.broadcast(shifts)
+    return lines.join(shifts, ["nom_arquivo", "_split"]).select(
+        "nom_arquivo", (F.col("_place") + F.col("_shift")).alias("num_linha"), "conteudo")

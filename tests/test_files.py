@@ -1,4 +1,5 @@
 import csv
+import datetime as dt
 import io
 import os
 
@@ -7,8 +8,9 @@ import pytest
 from tessera.plans import files
 from tessera.sources.delimited import (
     infer_field_types,
+    list_files,
     read_delimited_lines,
-    read_delimited_paths,
+    read_lines,
     split_data_lines,
 )
 from tessera.sources.warehouse import Warehouse
@@ -99,33 +101,80 @@ def test_missing_named_file_is_an_error(spark):
         raise AssertionError("missing file not reported")
 
 
-def test_read_paths_binds_columns_by_name(spark, tmp_path):
+def _cells(df):
+    return sorted(tuple(r) for r in df.select("num_linha", "nom_coluna", "valor").collect())
+
+
+def test_files_read_by_path_bind_columns_by_name(spark, tmp_path):
     # Made-up Latin-1 files with different separators and column orders.
     (tmp_path / "m1.csv").write_bytes("num_cpf_cnpj;des_nome_associado\nm1;João\nm2;NA\n".encode("latin-1"))
-    (tmp_path / "m2.txt").write_bytes("des_nome_associado\tnum_cpf_cnpj\nBia\tm3\n".encode("latin-1"))
-    df = read_delimited_paths(spark, [str(tmp_path / "m1.csv"), str(tmp_path / "m2.txt")])
-    got = sorted((r["num_cpf_cnpj"], r["des_nome_associado"]) for r in df.collect())
-    assert got == [("m1", "João"), ("m2", None), ("m3", "Bia")]
-
-
-def test_read_paths_keeps_file_order_and_rejects_missing_or_surplus(spark, tmp_path):
-    # Made-up files for the test.
-    (tmp_path / "b.csv").write_bytes("cod_cooperativa,cod_agencia\n7,1\n8,2\n9,3\n".encode("latin-1"))
-    df = read_delimited_paths(spark, [str(tmp_path / "b.csv")])
-    ordered = [r["cod_cooperativa"] for r in df.orderBy("nom_arquivo", "pos_bloco", "pos_linha").collect()]
-    assert ordered == ["7", "8", "9"]
-    for name, line in (("s", "1;2;3"), ("t", "1;2;")):
-        (tmp_path / f"{name}.csv").write_text(f"a;b\n{line}\n1\n")
-        with pytest.raises(Exception, match="more fields than the header"):
-            read_delimited_paths(spark, [str(tmp_path / f"{name}.csv")]).collect()
-    (tmp_path / "short.csv").write_text("a;b\n1\n")
-    assert [(r["a"], r["b"]) for r in read_delimited_paths(spark, [str(tmp_path / "short.csv")]).collect()] == [("1", None)]
+    (tmp_path / "m 2.txt").write_bytes("des_nome_associado\tnum_cpf_cnpj\n\nBia\tm3".encode("latin-1"))
+    for paths in ([str(tmp_path / "m1.csv"), str(tmp_path / "m 2.txt")], str(tmp_path)):
+        assert _cells(read_delimited_lines(read_lines(spark, paths))) == [
+            (2, "des_nome_associado", "Bia"), (2, "des_nome_associado", "João"), (2, "num_cpf_cnpj", "m1"),
+            (2, "num_cpf_cnpj", "m3"), (3, "des_nome_associado", None), (3, "num_cpf_cnpj", "m2")]
+    assert rows_of_spark(read_lines(spark, str(tmp_path)).select("nom_arquivo").distinct()) == rows_of_spark(
+        list_files(spark, str(tmp_path)).select("nom_arquivo"))
+
+
+def test_types_of_a_file_read_by_path_ignore_missing_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a;b\n1;x\nNA;y\n")
+    types = infer_field_types(read_delimited_lines(read_lines(spark, str(tmp_path)))).collect()
+    assert {r.nom_coluna: r.tipo for r in types} == {"a": "bigint", "b": "string"}
+
+
+def test_lines_of_files_read_in_several_splits_are_numbered_in_order(spark, tmp_path):
+    for name, rows in (("a", 700), ("b", 3), ("c", 400)):
+        (tmp_path / name).write_text("x\n" + "".join(f"{name}{i}\n" for i in range(2, rows + 1)))
+    (tmp_path / "empty").write_text("")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        read_delimited_paths(spark, [str(tmp_path / "absent.csv")]).count()
-    except Exception as err:
-        assert "absent.csv" in str(err) or "PATH_NOT_FOUND" in str(err)
-    else:
-        raise AssertionError("missing file not reported")
+        lines = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert len(lines) == 1103
+    assert all(r.conteudo.decode() == (f"{r.nom_arquivo[-1]}{r.num_linha}" if r.num_linha > 1 else "x") for r in lines)
+
+
+def test_missing_paths_and_surplus_fields_are_reported(spark, tmp_path):
+    (tmp_path / "s.csv").write_text("a;b\n1;2;\n1\n")
+    (tmp_path / "short.csv").write_text("a;b\n1\n")
+    accepted, rejected = split_data_lines(read_lines(spark, str(tmp_path)))
+    assert [r.campos for r in accepted.collect()] == [["1"]]
+    assert [r.nom_arquivo.rsplit("/", 1)[1] for r in rejected.collect()] == ["s.csv"]
+    with pytest.raises(Exception, match="absent.csv"):
+        read_lines(spark, [str(tmp_path / "absent.csv")])
+
+
+def test_files_known_by_path_are_loaded_once(spark, tmp_path):
+    # Made-up deliveries: batch L1 is sent twice, and the earlier file counts; L2 names an unknown member.
+    (tmp_path / "members.csv").write_text("des_nome_associado,num_cpf_cnpj,dat_associacao\nAna,m1,01/02/2020\nBia,NA,\n")
+    (tmp_path / "branches.csv").write_text("cod_cooperativa;cod_agencia;des_nome_agencia\n532;4;centro\n")
+    header = "num_cpf_cnpj;cod_cooperativa;cod_agencia;cod_conta;num_plastico;dat_transacao;vlr_transacao"
+    row = "m1;532;4;77;5100000000000001;05/03/2025 10:00:00;1,50"
+    folder = tmp_path / "transactions"
+    folder.mkdir()
+    for name, rows in (("a", [row, row.replace("m1", "NA"), row]), ("b", [row] * 5), ("c", [row.replace("m1", "m9")])):
+        (folder / name).write_text("\n".join([header, *rows]))
+    sent = [("a", "L1", 2), ("b", "L1", 3), ("c", "L2", 1)]
+    deliveries = spark.createDataFrame(
+        [(f"file:{folder}/{n}", batch, n, dt.datetime(2025, 4, day)) for n, batch, day in sent],
+        "caminho string, id_lote string, nom_arquivo string, dat_recebimento timestamp_ntz")
+    paths = [str(tmp_path / "members.csv"), str(tmp_path / "branches.csv"), str(folder)]
+    warehouse = Warehouse.fresh(spark, "paths")
+    for _ in range(2):
+        staged = files.load_files(warehouse, *paths, deliveries).collect()
+        assert sorted((r.id_lote, r.nom_arquivo, r.num_registro, r.num_cpf_cnpj) for r in staged) == [
+            ("L1", "a", 1, "m1"), ("L1", "a", 3, "m1")]
+        assert {r.coluna: r.qtd_linhas for r in warehouse.read("linhas_descartadas").collect()} == {
+            "num_cpf_cnpj": 1, "cod_cooperativa": 0, "cod_agencia": 0, "dat_transacao": 0}
+        assert [r.id_lote for r in warehouse.read("lotes_rejeitados").collect()] == ["L2"]
+    read = {r.nom_arquivo.rsplit("/", 1)[1]: (r.qtd_colunas, r.qtd_linhas_dados) for r in warehouse.read("arquivos_lidos").collect()}
+    assert read == {"members.csv": (3, 2), "branches.csv": (3, 1), "a": (7, 3), "b": (7, 5), "c": (7, 1)}
+    absent = deliveries.unionByName(deliveries.limit(1).replace(f"file:{folder}/a", f"file:{folder}/absent", "caminho"))
+    with pytest.raises(FileNotFoundError, match="absent"):
+        files.load_files(warehouse, *paths, absent)
 
 
 def test_types_of_columns_ignore_missing_values_and_order(spark):
