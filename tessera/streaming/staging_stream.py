@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import staging
+from tessera.session import written
 
 STAGED = "staged"
 LEDGER = "ledger"
@@ -61,15 +62,18 @@ class StreamingStaging:
             self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(self.path(name))
 
     def _overwrite_epoch(self, df: DataFrame, name: str, parts: list[str]) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts) \
-            .parquet(self.path(name))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd") \
+            .partitionBy(*parts).parquet(self.path(name))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
-        self._overwrite_epoch(batch.select("*", epoch), RAW, ["id_lote", "epoch"])
+        self._overwrite_epoch(batch.select("*", epoch), RAW, ["epoch"])
         raw = self.spark.read.schema(batch.select("*", epoch).schema).parquet(self.path(RAW))
-        touched = raw.where(F.col("epoch") == epoch_id).select("id_lote").distinct()
-        rows = raw.where(F.col("epoch") <= epoch_id).drop("epoch").join(touched, "id_lote", "left_semi")
+        touched = written(raw.where(F.col("epoch") == epoch_id).select("id_lote").distinct(), "epoch-batches")
+        # The ledger tells which earlier epochs brought rows of these batches; no other is read.
+        earlier = self.read(LEDGER, _LEDGER_SCHEMA).where(F.col("epoch") < epoch_id).join(touched, "id_lote", "left_semi")
+        epochs = [epoch_id, *(row.epoch for row in earlier.select("epoch").distinct().collect())]
+        rows = raw.where(F.col("epoch").isin(epochs)).drop("epoch").join(touched, "id_lote", "left_semi")
         plan = staging.plan_staging(rows, self.members, self.branches)
         self._overwrite_epoch(plan.staged.select("*", epoch), STAGED, ["epoch", "mes"])
         self._overwrite_epoch(touched.select("*", epoch), LEDGER, ["epoch"])

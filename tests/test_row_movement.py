@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import cleaning, staging, star
 from tessera.sources.feeds import Feeds
+from tessera.streaming.staging_stream import RAW, StreamingStaging
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +41,12 @@ def test_a_dimension_merge_is_computed_once(spark):
     merged = star.upsert_dimension(target, source, ["num_plastico"], "sk_cartao", ["cod_conta"], star.RUN_TS)
     assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.sk_cartao, r.num_plastico, r.cod_conta) for r in merged.collect()) == [(1, 10, 6), (2, 11, 7)]
+
+
+def test_streamed_rows_lie_in_one_folder_an_epoch(spark, sf0001, tmp_path):
+    feeds = Feeds(spark, sf0001)
+    job = StreamingStaging(
+        spark, str(tmp_path), cleaning.build_clean_members(feeds.member_feed), cleaning.build_clean_branches(feeds.coop_branch_feed))
+    job.create()
+    job.process(feeds.card_txn_feed, 0)
+    assert [path.name for path in (tmp_path / RAW).iterdir() if path.is_dir()] == ["epoch=0"]
