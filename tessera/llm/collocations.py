@@ -23,7 +23,7 @@ from tessera.llm.words import Words, byte_set, joined_bytes, named, split_words,
 
 MOST_WORDS = 4
 # Text whose phrases are counted at a time, and text behind one group of merged counts.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 GROUP_BYTES = 8 << 20
 # Punctuation and line breaks end a piece; no phrase goes beyond it.
 BREAKS = byte_set(b".,;:!?\n\v\f\r")
@@ -130,10 +130,10 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
             order = np.argsort(key, kind="stable")
             place, many, counts, key = place[order], many[order], counts[order].astype("<i4"), key[order]
             whole = words.data.tobytes()
-            begins, ends = words.at[place].tolist(), (words.at[place + many] - 1).tolist()
+            begins, ends = words.at[place], words.at[place + many] - 1
             cuts = np.flatnonzero(np.diff(key, prepend=-1, append=-1)).tolist() if len(key) else []
             rows = [(langs.dictionary[int(key[a] // groups)].as_py(), int(key[a] % groups),
-                     packer.compress(b"\n".join([whole[x:y] for x, y in zip(begins[a:b], ends[a:b])]) + b"\n"),
+                     packer.compress(b"\n".join([whole[x:y] for x, y in zip(begins[a:b].tolist(), ends[a:b].tolist())]) + b"\n"),
                      packer.compress(counts[a:b].tobytes())) for a, b in zip(cuts, cuts[1:])]
             columns = zip(*rows) if rows else [[]] * 4
             types = [pa.string(), pa.int64(), pa.binary(), pa.binary()]
