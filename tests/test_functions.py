@@ -3,6 +3,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from tessera import functions
 from tessera.functions import (
     calendar_columns,
     map_modality,
@@ -70,3 +71,13 @@ def test_iso_week_within_calendar_year(spark):
 def test_window_is_the_same_for_first_and_last_day_of_month():
     assert trailing_month_window(dt.date(2026, 1, 1)) == trailing_month_window(dt.date(2026, 1, 31)) == \
         (dt.date(2025, 10, 1), dt.date(2026, 1, 1))
+
+
+def test_checks_on_raw_text_agree_with_the_parsers(spark):
+    values = [None, "", " ", "3", " 3.0\n", "3.5", "+", ".0", ".", "9223372036854775807", "9223372036854775808",
+              "0000000000000000000000012", " 1/2/2025 3:04:05 ", "31/02/2025 01:01:01", "2025-01-02 01:01:01", "1/2/2025"]
+    df = spark.createDataFrame([(v,) for v in values], "c string").select(
+        (functions.has_text("c") == functions.strip_text("c").isNotNull())
+        & (functions.is_integer("c") == functions.parse_integer("c").isNotNull())
+        & (functions.is_day_first_timestamp("c") == functions.parse_day_first_timestamp("c").isNotNull()))
+    assert all(row[0] for row in df.collect())

@@ -20,6 +20,22 @@ def test_accepted_rows_are_not_shuffled(plan):
     assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical
 
 
+def test_accepted_rows_come_from_the_feed_itself(plan):
+    physical = plan.staged._jdf.queryExecution().executedPlan().toString()
+    assert "card_txn_feed" in physical and "clean-transactions" not in physical
+
+
+def test_values_are_stripped_once(spark, sf0001):
+    cleaned = cleaning.build_clean_transactions(Feeds(spark, sf0001).card_txn_feed)
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("trim(") <= 9
+
+
+def test_fact_rows_meet_members_by_a_short_key(spark):
+    digest = spark.createDataFrame([("a" * 64,), (None,)], "c string").select(staging.member_digest(F.col("c")))
+    first, missing = (row[0] for row in digest.collect())
+    assert len(first) == 16 and missing is None
+
+
 def test_unknown_members_count_every_row_of_a_batch(spark, sf0001):
     feeds = Feeds(spark, sf0001)
     members = cleaning.build_clean_members(feeds.member_feed)
