@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import jobs, language_id, packing, secret_scan, simhash, source_mix
-from tessera.session import written
+from tessera.session import limit_batches, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set each document's language to the one with the largest share; only texts in none are left out."""
+    limit_batches(spark)
     models = language_id.learn_languages(docs)
     found = language_id.identify_languages(docs, models)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
@@ -23,6 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
@@ -41,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, each piece with its sequence of 4096 tokens and its place there."""
+    limit_batches(spark)
     return packing.pack_documents(docs, jobs.tokenizer_path(), capacity=4096, end_id=1)
 
 

@@ -20,7 +20,7 @@ from tessera.llm.words import WHITE_SPACE, Words, byte_set, joined_bytes, split_
 from tessera.session import written
 
 # Text tokenised at a time, and pieces whose ids a worker remembers: about 40 MB.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 REMEMBERED_PIECES = 200_000
 SEPARATORS = byte_set(WHITE_SPACE)
 LETTER_RUN = re.compile("(?:[a-z]|\xc2[\xaa\xb5\xba]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+".encode("latin-1"))
@@ -55,8 +55,8 @@ def word_pieces(words: Words) -> tuple[pa.Array, np.ndarray]:
     inside = data != 32
     starts = np.append(np.flatnonzero(begins[inside]), inside.sum())
     buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data[inside])]
-    count = np.concatenate(([0], np.cumsum(begins)))
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), count[words.at[words.first]]
+    first = np.searchsorted(np.flatnonzero(begins), words.at[words.first])
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), first
 
 
 class WordTokenizer:

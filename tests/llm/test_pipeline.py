@@ -1,3 +1,6 @@
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -24,3 +27,12 @@ def test_texts_in_several_languages_stay(spark, data_dir):
     notice = spark.createDataFrame([(90_001, " ".join(parts.values()), None, "s", 2400)], docs.schema)
     kept = corpus_pipeline.identify_language(spark, docs.union(notice), data_dir)
     assert kept.where("doc_id = 90001").count() == 1
+
+
+def test_long_texts_reach_workers_in_small_batches(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    corpus_pipeline.pack_sequences(spark, docs.limit(0), data_dir)
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"]) for batch in batches), "n long")
+    assert max(row.n for row in sizes.collect()) < 6 << 20
