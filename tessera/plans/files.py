@@ -12,7 +12,7 @@ from tessera.functions.text import null_token
 from tessera.operators import assign_surrogate_keys, keep_smallest
 from tessera.plans import staging
 from tessera.plans.cleaning import build_clean_branches, build_clean_members, clean_member_rows
-from tessera.session import configure, new_work_dir
+from tessera.session import configure, new_work_dir, written
 from tessera.sources.delimited import (
     detect_delimiters,
     infer_field_types,
@@ -106,8 +106,8 @@ def stage_transaction_lines(warehouse: Warehouse, lines: DataFrame, members: Dat
             F.lit(None).cast("timestamp_ntz").alias("dat_recebimento")).distinct()
     finished = warehouse.read(CONTROLE_LOTES.name).where(F.col("des_status").isin(staging.FINISHED, staging.REJECTED))
     last = warehouse.read(STG_TRANSACOES.name).agg(F.max(F.shiftright("num_linha", LINE_BITS))).first()[0] or 0
-    files = assign_surrogate_keys(
-        deliveries.join(finished.select("id_lote"), "id_lote", "left_anti"), ["caminho"], "_file", last + 1)
+    files = written(assign_surrogate_keys(
+        deliveries.join(finished.select("id_lote"), "id_lote", "left_anti"), ["caminho"], "_file", last + 1), "new-files")
 
     new_lines = lines.join(files.select(F.col("caminho").alias("nom_arquivo")), "nom_arquivo", "left_semi")
     accepted, rejected = split_data_lines(new_lines)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import null_token
-from tessera.session import new_work_dir
+from tessera.session import new_work_dir, written
 
 # Candidate separators, in the order that settles ties.
 SEPARATORS = (";", ",", "\t", "|")
@@ -56,13 +56,16 @@ def split_fields(text: Column, sep: Column) -> Column:
     A quoted field loses its surrounding quotes and '""' inside becomes '"'.
     Without a separator the whole line is one field.
     """
-    parts = F.lit(None).cast("array<string>")
+    plain, outside_quotes = F.lit(None).cast("array<string>"), F.lit(None).cast("array<string>")
     for s in SEPARATORS:
-        parts = F.when(sep == s, F.split(text, _REGEX_ESCAPED[s] + _OUTSIDE_QUOTES)).otherwise(parts)
-    parts = F.when(sep.isNull(), F.array(text)).otherwise(parts)
-    return F.transform(parts, lambda f: F.when(
+        plain = F.when(sep == s, F.split(text, _REGEX_ESCAPED[s])).otherwise(plain)
+        outside_quotes = F.when(sep == s, F.split(text, _REGEX_ESCAPED[s] + _OUTSIDE_QUOTES)).otherwise(outside_quotes)
+    quoted = F.when(sep.isNull(), F.array(text)).otherwise(outside_quotes)
+    quoted = F.transform(quoted, lambda f: F.when(
         f.rlike('^"(?s:.*)"$'), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))
+    # Looking for quotes after each separator takes far longer than splitting, and most lines have none.
+    return F.when(text.contains('"'), quoted).when(sep.isNull(), F.array(text)).otherwise(plain)
 
 
 def file_kind(fields: Column) -> Column:
@@ -105,21 +108,20 @@ def split_data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns (lines, rejected): lines carries ``campos`` and the header; a file
     with any line holding more fields than its header is rejected whole and
-    listed in ``rejected`` with the reason.
+    listed in ``rejected`` with the reason. Headers and rejected files are
+    stored, a row for each file, so that joins with them need not move the lines.
     """
     decoded = decode_lines(lines)
-    headers = file_headers(decoded)
-    header_fields = headers.select(
-        "nom_arquivo", "separador", F.col("campos").alias("colunas"), "tipo_arquivo")
+    header_fields = written(file_headers(decoded).select(
+        "nom_arquivo", "separador", F.col("campos").alias("colunas"), "tipo_arquivo"), "file-headers")
     lines_of_data = decoded.where((F.col("num_linha") > 1) & (F.length("linha") > 0))
     data = lines_of_data.join(header_fields, "nom_arquivo").withColumn(
         "campos", split_fields(F.col("linha"), F.col("separador")))
-    too_long = (
+    too_long = written(
         data.where(F.size("campos") > F.size("colunas"))
         .groupBy("nom_arquivo").agg(F.count(F.lit(1)).alias("qtd_linhas"), F.min("num_linha").alias("primeira_linha"))
         .select("nom_arquivo", F.lit("linha com campos a mais que o cabecalho").alias("motivo"),
-                "qtd_linhas", "primeira_linha")
-    )
+                "qtd_linhas", "primeira_linha"), "rejected-files")
     accepted = data.join(too_long.select("nom_arquivo"), "nom_arquivo", "left_anti")
     return accepted, too_long
 

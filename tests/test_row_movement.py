@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import cleaning, staging, star
+from tessera.sources.delimited import split_data_lines
 from tessera.sources.feeds import Feeds
 from tessera.streaming.staging_stream import RAW, StreamingStaging
 
@@ -66,3 +67,12 @@ def test_streamed_rows_lie_in_one_folder_an_epoch(spark, sf0001, tmp_path):
     job.create()
     job.process(feeds.card_txn_feed, 0)
     assert [path.name for path in (tmp_path / RAW).iterdir() if path.is_dir()] == ["epoch=0"]
+
+
+def test_file_lines_meet_their_headers_without_a_shuffle(spark):
+    # Made-up lines: plain fields, a quoted separator, and a file with a field too many.
+    lines = [("a", 1, b"x;y"), ("a", 2, b"1;"), ("a", 3, b'"2;3";"say ""so"""'), ("b", 1, b"x|y"), ("b", 2, b"1|2|3")]
+    accepted, rejected = split_data_lines(spark.createDataFrame(lines, "nom_arquivo string, num_linha long, conteudo binary"))
+    assert "hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.num_linha, r.campos) for r in accepted.collect()) == [(2, ["1", ""]), (3, ["2;3", 'say "so"'])]
+    assert [r.nom_arquivo for r in rejected.collect()] == ["b"]
