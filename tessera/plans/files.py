@@ -123,8 +123,7 @@ def stage_transaction_lines(warehouse: Warehouse, lines: DataFrame, members: Dat
     plan = staging.stage_open_batches(warehouse, rows, members, branches, run_ts or dt.datetime.now())
     if plan is not None:
         warehouse.write("arquivos_rejeitados", rejected)
-        warehouse.write("linhas_descartadas", spark.createDataFrame(
-            list(plan.missing.get.items()), "coluna string, qtd_linhas bigint"))
+        warehouse.write("linhas_descartadas", staging.discarded_by_key(plan.counted))
         warehouse.write("lotes_rejeitados", plan.rejected)
     return warehouse.read(STG_TRANSACOES.name)
 

@@ -204,3 +204,14 @@ def test_transaction_files_from_bytes_to_staged_rows(spark):
         assert {(r.cod_cooperativa, r.cod_agencia, r.cod_conta, str(r.vlr_transacao), str(r.dat_transacao),
                  r.nom_modalidade, r.nom_cidade_estabelecimento) for r in staged} == {
             ("0532", 4, 77, "1234.56", "2025-03-05 10:00:00", "CREDITO", None)}
+
+
+def test_a_delivery_of_unusable_rows_only_is_counted(spark):
+    # Made-up delivery: its only row has no time of day, so it lacks a key.
+    lines = _lines(spark, {"a.csv": "num_cpf_cnpj,cod_cooperativa,cod_agencia,dat_transacao\nm1,532,4,05/03/2025"})
+    members = spark.createDataFrame([("m1",)], "num_cpf_cnpj string")
+    branches = spark.createDataFrame([("0532", 4)], "cod_cooperativa string, cod_agencia smallint")
+    warehouse = Warehouse.fresh(spark, "files")
+    assert files.stage_transaction_lines(warehouse, lines, members, branches).count() == 0
+    assert {r.coluna: r.qtd_linhas for r in warehouse.read("linhas_descartadas").collect()} == {
+        "num_cpf_cnpj": 0, "cod_cooperativa": 0, "cod_agencia": 0, "dat_transacao": 1}
