@@ -1,11 +1,14 @@
 """Joins with small tables leave the transaction rows where they are."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import cleaning, staging, star
+from tessera.plans import activity, cleaning, staging, star
 from tessera.sources.delimited import split_data_lines
 from tessera.sources.feeds import Feeds
+from tessera.sources.warehouse import Warehouse
 from tessera.streaming.staging_stream import RAW, StreamingStaging
 
 
@@ -76,3 +79,10 @@ def test_file_lines_meet_their_headers_without_a_shuffle(spark):
     assert "hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.num_linha, r.campos) for r in accepted.collect()) == [(2, ["1", ""]), (3, ["2;3", 'say "so"'])]
     assert [r.nom_arquivo for r in rejected.collect()] == ["b"]
+
+
+def test_history_moves_members_before_their_months_are_repeated(plan):
+    history = activity.history_measures(plan.staged, dt.date(2025, 1, 1), dt.date(2026, 1, 1))
+    physical = history._jdf.queryExecution().executedPlan().toString()
+    above, below = physical.split("Generate explode", 1)
+    assert "Exchange" not in above and "REPARTITION_BY_COL" in below
