@@ -86,3 +86,13 @@ def test_history_moves_members_before_their_months_are_repeated(plan):
     physical = history._jdf.queryExecution().executedPlan().toString()
     above, below = physical.split("Generate explode", 1)
     assert "Exchange" not in above and "REPARTITION_BY_COL" in below
+
+
+def test_rows_the_fact_holds_are_left_out_before_members_and_cards_are_looked_up(spark, plan):
+    warehouse = Warehouse.fresh(spark, "star")
+    warehouse.create_tables()
+    names = ("dim_tempo", "dim_associado", "dim_agencia", "dim_cartao", "dim_modalidade", "dim_localidade")
+    present = warehouse.read("fct_transacoes").select("mes", "sk_transacao")
+    fact = star.build_fact(plan.staged, {n: warehouse.read(n) for n in names}, *star.CALENDAR_2025, star.RUN_TS, present)
+    optimized = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.index("(num_plastico") < optimized.index("(_membro") < optimized.index("Join LeftAnti, ((mes")
