@@ -81,3 +81,8 @@ def test_checks_on_raw_text_agree_with_the_parsers(spark):
         & (functions.is_integer("c") == functions.parse_integer("c").isNotNull())
         & (functions.is_day_first_timestamp("c") == functions.parse_day_first_timestamp("c").isNotNull()))
     assert all(row[0] for row in df.collect())
+
+
+def test_amounts_out_of_bounds_from_14_characters_on(spark):
+    values = ["9999999999999", "99999999999999", "9999999999999,99", "9999999999999,999", "1.234.567.890,12", "abcdefghijklmnop", None]
+    assert _eval(spark, functions.amount_out_of_bounds, values) == [False, True, False, True, False, False, False]
